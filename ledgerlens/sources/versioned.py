@@ -1,0 +1,57 @@
+"""A table stored as committed versions in one folder.
+
+Spark's Parquet writer publishes a folder atomically (files are moved out of
+``_temporary`` only when the job commits), but replacing a table in place is
+not atomic. A ``VersionedTable`` therefore writes each new version to a
+fresh sub-folder and then records it in a commit log, ``_commits/<n>``, one
+small JSON record per version. Readers follow the newest record, so they see
+either the old or the new table, never a half-written one; a run that dies
+mid-write leaves an unreferenced folder that no reader ever opens.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def commits(self) -> DataFrame | None:
+        """The commit log as a DataFrame, or None before the first commit."""
+        try:
+            return self.spark.read.json(f"{self.path}/_commits/*")
+        except AnalysisException:
+            return None
+
+    def latest(self) -> dict | None:
+        log = self.commits()
+        if log is None:
+            return None
+        row = log.orderBy(F.desc("version")).limit(1).collect()
+        return row[0].asDict() if row else None
+
+    def read(self) -> DataFrame | None:
+        head = self.latest()
+        return None if head is None else self.spark.read.parquet(head["data_path"])
+
+    def commit(self, df: DataFrame, note: str = "", partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as the next version and return it read back."""
+        head = self.latest()
+        version = 1 if head is None else int(head["version"]) + 1
+        data_path = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(data_path)
+        record = self.spark.createDataFrame(
+            [(version, data_path, note)], "version long, data_path string, note string"
+        )
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:08d}")
+        return self.spark.read.parquet(data_path)
