@@ -192,8 +192,8 @@ def scam_first_last_seen(tx: DataFrame, scams: DataFrame) -> DataFrame:
 SCAM_FIRST_LAST_SEEN_SQL = f"""
 WITH ia AS (SELECT DISTINCT id, address FROM scams),
 c AS (SELECT id, min(category) AS category FROM scams GROUP BY 1)
-SELECT ia.id, c.category, to_timestamp(min(block_timestamp)) AS first_seen,
-       to_timestamp(max(block_timestamp)) AS last_seen, count(*) AS n_transactions, sum({_V}) AS total_value
+SELECT ia.id, c.category, make_timestamp(min(block_timestamp) * 1000000) AS first_seen,
+       make_timestamp(max(block_timestamp) * 1000000) AS last_seen, count(*) AS n_transactions, sum({_V}) AS total_value
 FROM transactions t JOIN ia ON t.to_address = ia.address JOIN c ON c.id = ia.id
 WHERE {_V} IS NOT NULL AND block_timestamp IS NOT NULL
 GROUP BY ia.id, c.category
