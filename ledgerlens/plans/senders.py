@@ -242,7 +242,7 @@ g AS (SELECT *, CASE WHEN block_timestamp - lag(block_timestamp) OVER w > 1800
                        OR lag(block_timestamp) OVER w IS NULL THEN 1 ELSE 0 END AS s
       FROM d WINDOW w AS (PARTITION BY from_address ORDER BY block_timestamp)),
 k AS (SELECT *, sum(s) OVER (PARTITION BY from_address ORDER BY block_timestamp
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT from_address, make_timestamp(min(block_timestamp) * 1000000) AS session_start,
        make_timestamp(max(block_timestamp) * 1000000) AS session_end, count(*) AS n_transactions
 FROM k GROUP BY from_address, sid
