@@ -7,6 +7,7 @@ from ledgerlens.functions.amounts import (
     is_strict_integer,
     sql_amount,
     strict_integer,
+    valid_amount,
 )
 from ledgerlens.functions.calendar import (
     month_index,
@@ -15,6 +16,7 @@ from ledgerlens.functions.calendar import (
     parse_month_label,
     sql_utc_day,
     sql_utc_month,
+    has_calendar_time,
     utc_day,
     utc_hour_start,
     utc_month,
@@ -48,4 +50,6 @@ __all__ = [
     "utc_hour_start",
     "utc_month",
     "utc_timestamp",
+    "valid_amount",
+    "has_calendar_time",
 ]

@@ -42,6 +42,13 @@ def amount(text) -> Column:
     return F.when(trimmed.rlike(AMOUNT_PATTERN), trimmed.try_cast(AMOUNT_TYPE))
 
 
+def valid_amount(text) -> Column:
+    """Parse text already known to be a valid amount (filter on
+    :func:`is_amount` first). Skipping the second pattern match matters on a
+    fact table: the filter and the projection would otherwise both run it."""
+    return F.trim(as_column(text)).try_cast(AMOUNT_TYPE)
+
+
 def sql_amount(column: str) -> str:
     """DuckDB expression parsing ``column`` by the valid-amount rule."""
     return (

@@ -25,6 +25,15 @@ def _in_range(seconds: Column) -> Column:
     return seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 
+def has_calendar_time(seconds) -> Column:
+    """True when epoch seconds are present and within the calendar range.
+
+    A plain range predicate on the column, so it is pushed into the Parquet
+    scan (row groups outside the range are skipped).
+    """
+    return _in_range(as_column(seconds))
+
+
 def utc_day(seconds) -> Column:
     """UTC calendar date of epoch seconds, as ``date``."""
     s = as_column(seconds)

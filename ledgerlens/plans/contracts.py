@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import amount, sql_amount, sql_utc_month, utc_month
+from ledgerlens.functions import has_calendar_time, is_amount, sql_amount, sql_utc_month, utc_month, valid_amount
 from ledgerlens.operators.aggregates import exact_mean, first_row_by, top_k
 from ledgerlens.operators.joins import key_multiplicity, restrict_to
 from ledgerlens.plans.prepared import gassed, timed, valued
@@ -169,16 +169,14 @@ def run_monthly_contract_gas_distinct(spark: SparkSession, root: str) -> DataFra
 
 def _qualifying(tx: DataFrame, *extra: str) -> DataFrame:
     """Rows whose value, gas and gas_price are valid amounts, with a timestamp."""
-    return tx.select(
+    ok = is_amount("value") & is_amount("gas") & is_amount("gas_price") & has_calendar_time("block_timestamp")
+    return tx.where(ok).select(
         "to_address",
         *extra,
         F.col("block_timestamp"),
-        amount("value").alias("value"),
-        amount("gas").alias("gas"),
-        amount("gas_price").alias("_gp"),
+        valid_amount("value").alias("value"),
+        valid_amount("gas").alias("gas"),
         utc_month("block_timestamp").alias("month"),
-    ).where(
-        F.col("value").isNotNull() & F.col("gas").isNotNull() & F.col("_gp").isNotNull() & F.col("month").isNotNull()
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import amount, utc_day, utc_month
+from ledgerlens.functions import has_calendar_time, is_amount, utc_day, utc_month, valid_amount
 
 
 def valued(tx: DataFrame, *extra: str, need_time: bool = True) -> DataFrame:
@@ -19,28 +19,29 @@ def valued(tx: DataFrame, *extra: str, need_time: bool = True) -> DataFrame:
 
     ``need_time`` also requires a timestamp and adds ``month`` and ``day``.
     """
-    cols = [*extra, amount("value").alias("v")]
+    cols = [*extra, valid_amount("value").alias("v")]
+    rows = tx.where(is_amount("value"))
     if need_time:
         cols += [utc_month("block_timestamp").alias("month"), utc_day("block_timestamp").alias("day")]
-    out = tx.select(*cols).where(F.col("v").isNotNull())
-    return out.where(F.col("month").isNotNull()) if need_time else out
+        rows = rows.where(has_calendar_time("block_timestamp"))
+    return rows.select(*cols)
 
 
 def gassed(tx: DataFrame, *extra: str) -> DataFrame:
     """Transactions whose gas and gas_price are valid amounts and that have a
     timestamp; ``g`` and ``gp`` are the parsed amounts, ``month`` the UTC month."""
-    out = tx.select(
+    ok = is_amount("gas") & is_amount("gas_price") & has_calendar_time("block_timestamp")
+    return tx.where(ok).select(
         *extra,
-        amount("gas").alias("g"),
-        amount("gas_price").alias("gp"),
+        valid_amount("gas").alias("g"),
+        valid_amount("gas_price").alias("gp"),
         utc_month("block_timestamp").alias("month"),
     )
-    return out.where(F.col("g").isNotNull() & F.col("gp").isNotNull() & F.col("month").isNotNull())
 
 
 def timed(tx: DataFrame, *extra: str) -> DataFrame:
     """Transactions with a timestamp (amounts unchecked), with ``month``."""
-    return tx.select(*extra, utc_month("block_timestamp").alias("month")).where(F.col("month").isNotNull())
+    return tx.where(has_calendar_time("block_timestamp")).select(*extra, utc_month("block_timestamp").alias("month"))
 
 
 def has_recipient(col: str = "to_address"):

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
     amount,
+    has_calendar_time,
+    is_amount,
+    valid_amount,
     normal_address,
     normal_category,
     sql_amount,
@@ -46,11 +49,12 @@ def paying(tx: DataFrame, addresses: DataFrame, key: str = "to_address", address
 
 
 def _valued_payments(tx: DataFrame, scams: DataFrame, need_time: bool, *extra: str) -> DataFrame:
-    cols = ["to_address", *extra, amount("value").alias("v")]
+    rows = paying(tx, scams).where(is_amount("value"))
+    cols = ["to_address", *extra, valid_amount("value").alias("v")]
     if need_time:
+        rows = rows.where(has_calendar_time("block_timestamp"))
         cols.append(utc_month("block_timestamp").alias("month"))
-    rows = paying(tx, scams).select(*cols).where(F.col("v").isNotNull())
-    return rows.where(F.col("month").isNotNull()) if need_time else rows
+    return rows.select(*cols)
 
 
 def _listing(scams: DataFrame, *cols: str) -> DataFrame:
