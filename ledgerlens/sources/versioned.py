@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_COMMIT_SCHEMA = "version long, data_path string, note string"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -26,7 +29,7 @@ class VersionedTable:
     def commits(self) -> DataFrame | None:
         """The commit log as a DataFrame, or None before the first commit."""
         try:
-            return self.spark.read.json(f"{self.path}/_commits/*")
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits/*")
         except AnalysisException:
             return None
 
@@ -51,7 +54,7 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(data_path)
         record = self.spark.createDataFrame(
-            [(version, data_path, note)], "version long, data_path string, note string"
+            [(version, data_path, note)], _COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:08d}")
         return self.spark.read.parquet(data_path)
