@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import sized_broadcast
+from ledgerlens.session import shared_dir
 
 CHECKPOINT_EVERY = 5
 
@@ -35,6 +36,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     fixed point is reached in a number of rounds logarithmic in the component
     diameter for typical graphs. Returns ``node, component``.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     adj = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
     adj = adj.checkpoint()
@@ -72,6 +74,7 @@ def pagerank(
     ``edges`` should hold distinct (src, dst) pairs. Iterates until the L1
     change of the rank vector drops below ``tol``. Returns ``node, rank``.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     outdeg = e.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     weighted = e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
@@ -117,6 +120,7 @@ def reach_within(edges: DataFrame, seeds: DataFrame, max_hops: int, src: str = "
     frontier (broadcast while proven small) with the edge list, keeps the
     least seed per reached node and drops nodes already visited.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct().checkpoint()
     frontier = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest_seed")).distinct().checkpoint()
     visited = frontier

@@ -6,8 +6,9 @@ sends every event of a key to one task, and an exchange wallet can own a
 third of all transactions. Here the per-key order is split into (key, chunk)
 windows, where a chunk is a fixed span of time; because events are first
 reduced to distinct (key, second) points, a chunk holds at most ``chunk``
-rows however hot the key. Gaps and session starts that cross chunk borders
-are resolved over per-chunk summaries, which hold one row per (key, chunk).
+rows however hot the key. What crosses chunk borders -- the gap before a
+chunk's first event and the session still open when a chunk starts -- is
+resolved on a per-chunk summary, one row per (key, chunk).
 """
 
 from __future__ import annotations
@@ -22,34 +23,31 @@ def sessionize(points: DataFrame, key: str, ts: str, gap: int, chunk: int = 8640
     Returns ``key, session_start, session_end, n_events`` with start and end
     as epoch seconds. Events of the same second share a session.
     """
-    # One row per (key, second): bounded rows per chunk, duplicates pre-merged.
     pts = points.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n")).withColumn("_c", F.floor(F.col(ts) / chunk))
 
     in_chunk = Window.partitionBy(key, "_c").orderBy(ts)
     pts = pts.withColumn("_prev", F.lag(ts).over(in_chunk))
+    inner_start = F.when(F.col("_prev").isNotNull() & (F.col(ts) - F.col("_prev") > gap), F.col(ts))
 
-    # Summaries: one row per (key, chunk); the previous chunk's last event
-    # supplies the gap for each chunk's first event.
-    summary = pts.groupBy(key, "_c").agg(F.max(ts).alias("_last"))
+    # One summary row per (key, chunk): its first and last event and its
+    # latest session start found inside the chunk.
+    summary = pts.groupBy(key, "_c").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max(inner_start).alias("_inner")
+    )
     by_chunk = Window.partitionBy(key).orderBy("_c")
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(by_chunk))
+    prev_last = F.lag("_last").over(by_chunk)
+    summary = summary.withColumn("_prev_last", prev_last).withColumn(
+        "_opens", F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > gap)
+    )
+    latest_in_chunk = F.coalesce(F.col("_inner"), F.when(F.col("_opens"), F.col("_first")))
+    summary = summary.withColumn("_latest", latest_in_chunk).withColumn(
+        "_carried", F.max("_latest").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    )
 
-    pts = pts.join(summary.select(key, "_c", "_prev_last"), [key, "_c"], "inner")
+    pts = pts.join(summary.select(key, "_c", "_prev_last", "_carried"), [key, "_c"], "inner")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
     pts = pts.withColumn("_start", F.when(prev.isNull() | (F.col(ts) - prev > gap), F.col(ts)))
+    open_here = F.max("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pts = pts.withColumn("session_start", F.coalesce(open_here, F.col("_carried")))
 
-    # Latest session start at or before each event: inside the chunk, else the
-    # last start of an earlier chunk.
-    pts = pts.withColumn(
-        "_open_here", F.max("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    starts = pts.groupBy(key, "_c").agg(F.max("_start").alias("_chunk_start"))
-    starts = starts.withColumn(
-        "_carried", F.max("_chunk_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    pts = pts.join(starts.select(key, "_c", "_carried"), [key, "_c"], "inner")
-    pts = pts.withColumn("session_start", F.coalesce(F.col("_open_here"), F.col("_carried")))
-
-    return pts.groupBy(key, "session_start").agg(
-        F.max(ts).alias("session_end"), F.sum("_n").alias("n_events")
-    )
+    return pts.groupBy(key, "session_start").agg(F.max(ts).alias("session_end"), F.sum("_n").alias("n_events"))

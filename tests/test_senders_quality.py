@@ -78,3 +78,29 @@ def test_gas_quantiles_rank_bound(spark):
             lo = sum(1 for x in vals if x < v) + 1
             hi = sum(1 for x in vals if x <= v)
             assert lo - tol <= target <= hi + tol
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_sessions_match_brute_force_with_tiny_chunks(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for k in ("a", "b", "c"):
+        t = 0
+        for _ in range(rnd.randint(1, 60)):
+            t += rnd.choice([0, 1, 5, 40, 99, 100, 101, 250])
+            rows.append((k, t))
+    want = []
+    for k in ("a", "b", "c"):
+        ts = sorted(t for kk, t in rows if kk == k)
+        start, last, n = ts[0], ts[0], 0
+        for t in ts:
+            if t - last > 100:
+                want.append((k, start, last, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((k, start, last, n))
+    pts = spark.createDataFrame(rows, "k string, t long")
+    got = sorted(map(tuple, sessionize(pts, "k", "t", 100, chunk=37).collect()))
+    assert got == sorted(want)
