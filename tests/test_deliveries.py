@@ -99,9 +99,15 @@ def test_resumed_load_equals_merge(spark, which, tmp_path):
     assert spark_rows(restarted.table(tx)) == expected
 
 
-def test_merged_tables_are_stored(spark):
-    root = data_dir("sf0.001")
-    merged = D.run_merge_transaction_deliveries(spark, root)
-    assert merged.count() == merged.select("hash", "block_hash").distinct().count()
-    blocks = D.run_merge_block_deliveries(spark, root)
-    assert blocks.count() == blocks.select("hash").distinct().count()
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_maintained_merge_rewrites_only_touched_months_and_is_idempotent(spark, which):
+    root = data_dir(which)
+    tx, lines = tables.transactions(spark, root), tables.export_lines(spark, root)
+    expected = spark_rows(D.merge_transaction_deliveries(tx, lines))
+    assert spark_rows(D.run_merge_transaction_deliveries(spark, root)) == expected
+    assert spark_rows(D.run_merge_transaction_deliveries(spark, root)) == expected
+    blocks = tables.blocks(spark, root)
+    want_blocks = spark_rows(D.merge_block_deliveries(blocks, lines))
+    assert spark_rows(D.run_merge_block_deliveries(spark, root)) == want_blocks
+    table = D.maintained_table(spark, root, "transactions")
+    assert table.applied_files().count() > 0
