@@ -8,6 +8,9 @@ a delivered key. The new content of those months is computed and cut from
 its lineage with a reliable ``checkpoint()`` (the write may not read the
 folder it overwrites), then written with Spark's dynamic partition
 overwrite, which swaps in exactly the partitions present in the output.
+Writes carry a ``rebalance`` hint on the month, so adaptive execution
+gathers each month into few files and splits a large month into
+evenly sized ones instead of every task writing a sliver of every month.
 
 An upsert is idempotent, so if a job dies while partitions are being
 swapped, running the same upsert again repairs the table. The files applied
@@ -49,10 +52,8 @@ class MonthPartitionedTable:
         later calls leave the copy alone."""
         if self._exists(f"{self.path}/_SUCCESS"):
             return
-        one = source.select(*self.columns).dropDuplicates(keys)
-        one.withColumn(PARTITION, self._part()).write.mode("overwrite").partitionBy(
-            PARTITION
-        ).parquet(self.path)
+        one = source.select(*self.columns).dropDuplicates(keys).withColumn(PARTITION, self._part())
+        one.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*self.columns)
@@ -78,7 +79,8 @@ class MonthPartitionedTable:
         current = stored.where(F.col(PARTITION).isin(months)).select(*self.columns)
         fresh = merge(current, delivered).select(*self.columns).withColumn(PARTITION, self._part()).checkpoint()
         (
-            fresh.write.mode("overwrite")
+            fresh.hint("rebalance", PARTITION)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
             .parquet(self.path)
