@@ -3,6 +3,7 @@
 from ledgerlens.functions.amounts import (
     AMOUNT_TYPE,
     amount,
+    float_amount,
     is_amount,
     is_strict_integer,
     sql_amount,
@@ -32,6 +33,7 @@ from ledgerlens.functions.text import (
 __all__ = [
     "AMOUNT_TYPE",
     "amount",
+    "float_amount",
     "is_amount",
     "is_strict_integer",
     "month_index",

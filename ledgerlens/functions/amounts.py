@@ -42,6 +42,21 @@ def amount(text) -> Column:
     return F.when(trimmed.rlike(AMOUNT_PATTERN), trimmed.try_cast(AMOUNT_TYPE))
 
 
+# A finite decimal number with optional fraction and exponent, as the
+# floating-point ranking paths of the original jobs accept it.
+FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def float_amount(text) -> Column:
+    """Parse an amount as a double, accepting fractions and exponents.
+
+    For rankings where approximate totals are acceptable; NaN, infinities,
+    underscores and other text give NULL. Exact queries use :func:`amount`.
+    """
+    trimmed = F.trim(as_column(text))
+    return F.when(trimmed.rlike(FLOAT_PATTERN), trimmed.try_cast("double"))
+
+
 def valid_amount(text) -> Column:
     """Parse text already known to be a valid amount (filter on
     :func:`is_amount` first). Skipping the second pattern match matters on a

@@ -27,6 +27,20 @@ RECOMMENDED_CONF = {
 }
 
 
+def object_store_conf(endpoint: str, path_style: bool = True, ssl: bool = True) -> dict[str, str]:
+    """Session settings for reading exports from an S3-compatible store.
+
+    Credentials are not taken here: Hadoop's credential provider chain finds
+    them (environment, instance profile or a credentials file). TLS stays on
+    unless the caller turns it off.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(ssl).lower(),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlens", conf=None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf`` overrides."""
     builder = SparkSession.builder.appName(app_name)

@@ -2,8 +2,9 @@
 
 The exports carry no quoting rules a reader can rely on, so lines are read as
 text and split at every comma; a line is kept only with exactly the table's
-field count (the header line fails the integer checks or, for dimension
-lists, is simply one more unmatched entry). Paths may be local, HDFS or
+field count, and a numeric field that does not parse becomes NULL. A header
+line therefore survives as a row whose amounts are invalid, so every query
+skips it; in the dimension lists it is one more entry that matches nothing. Paths may be local, HDFS or
 object-store URIs; object-store credentials come from the cluster's Hadoop
 configuration (``spark.hadoop.fs.s3a.*``), never from code.
 """
@@ -24,12 +25,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Transaction rows from raw 15-field export lines."""
-    return parse_lines(read_lines(spark, path), "transactions", [])
+    return parse_lines(read_lines(spark, path), "transactions", [], strict=False)
 
 
 def read_blocks_csv(spark: SparkSession, path: str) -> DataFrame:
     """Block rows from raw 19-field export lines."""
-    return parse_lines(read_lines(spark, path), "blocks", [])
+    return parse_lines(read_lines(spark, path), "blocks", [], strict=False)
 
 
 def read_contracts_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -26,3 +26,36 @@ def test_matches_sql(spark, run, sql, which):
 
     root = data_dir(which)
     assert_same(run(spark, root), root, sql)
+
+
+def test_amount_rules(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions import amount, float_amount, is_amount
+
+    # Made-up amount texts, valid and junk.
+    texts = [" 46128182728980004 ", "+5", "-007", "0", "1.5", "1e3", "NaN", "Infinity", "1_000", "0x5208",
+             "20 gwei", "", None, "9" * 38, "9" * 39, "\t3"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", amount("t").alias("a"), is_amount("t").alias("ok"), float_amount("t").alias("f")).collect()
+    by = {r.t: r for r in got}
+    assert int(by[" 46128182728980004 "].a) == 46128182728980004
+    assert int(by["+5"].a) == 5 and int(by["-007"].a) == -7 and int(by["0"].a) == 0
+    assert int(by["9" * 38].a) == int("9" * 38)
+    for bad in ["1.5", "1e3", "NaN", "Infinity", "1_000", "0x5208", "20 gwei", "", None, "9" * 39, "\t3"]:
+        assert by[bad].a is None and by[bad].ok is False
+    assert by["1.5"].f == 1.5 and by["1e3"].f == 1000.0
+    assert by["NaN"].f is None and by["Infinity"].f is None and by["1_000"].f is None
+
+
+def test_months_ignore_session_time_zone(spark):
+    from ledgerlens.functions import utc_month
+
+    df = spark.createDataFrame([(1451606399,), (1451606400,)], "s long")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [str(r.m) for r in df.select(utc_month("s").alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["2015-12-01", "2016-01-01"]
