@@ -7,6 +7,7 @@ from ledgerlens.functions.amounts import (
     is_amount,
     is_strict_integer,
     sql_amount,
+    parse_number,
     strict_integer,
     valid_amount,
 )
@@ -25,7 +26,10 @@ from ledgerlens.functions.calendar import (
 )
 from ledgerlens.functions.text import (
     normal_address,
+    join_label,
     normal_category,
+    split_label,
+    truncate_to_int,
     scaled_display,
     thousands,
 )
@@ -40,8 +44,12 @@ __all__ = [
     "month_label",
     "months_between_firsts",
     "normal_address",
+    "join_label",
     "normal_category",
+    "split_label",
+    "truncate_to_int",
     "parse_month_label",
+    "parse_number",
     "scaled_display",
     "sql_amount",
     "sql_utc_day",

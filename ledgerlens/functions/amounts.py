@@ -57,6 +57,16 @@ def float_amount(text) -> Column:
     return F.when(trimmed.rlike(FLOAT_PATTERN), trimmed.try_cast("double"))
 
 
+def parse_number(text, amounts: str = "exact") -> Column:
+    """Parse amount text: ``"exact"`` gives ``decimal(38,0)`` by the
+    valid-amount rule, ``"double"`` accepts fractions and exponents."""
+    if amounts == "exact":
+        return amount(text)
+    if amounts == "double":
+        return float_amount(text)
+    raise ValueError(f"amounts must be 'exact' or 'double', not {amounts!r}")
+
+
 def valid_amount(text) -> Column:
     """Parse text already known to be a valid amount (filter on
     :func:`is_amount` first). Skipping the second pattern match matters on a

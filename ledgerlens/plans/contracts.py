@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import has_calendar_time, is_amount, sql_amount, sql_utc_month, utc_month, valid_amount
 from ledgerlens.operators.aggregates import exact_mean, first_row_by, top_k
-from ledgerlens.operators.joins import key_multiplicity, restrict_to
+from ledgerlens.operators.joins import restrict_to
+from ledgerlens.operators.relational import filter_members, join_with_repeats
 from ledgerlens.plans.prepared import gassed, timed, valued
 from ledgerlens.sources import tables
 
@@ -132,10 +133,9 @@ def monthly_contract_gas(tx: DataFrame, contracts: DataFrame, distinct_contracts
         F.sum("g").alias("sum_gas"), F.count(F.lit(1)).alias("n")
     )
     if distinct_contracts:
-        joined = restrict_to(per, "to_address", contracts, "address").withColumn("_multiplicity", F.lit(1))
+        joined = filter_members(per, contracts, "to_address", "address").withColumn("_multiplicity", F.lit(1))
     else:
-        mult = key_multiplicity(contracts, "address")
-        joined = per.join(mult, per["to_address"] == mult["address"], "inner")
+        joined = join_with_repeats(per, contracts, "to_address", "address")
     return joined.groupBy("month").agg(
         exact_mean(F.sum(F.col("sum_gas") * F.col("_multiplicity")), F.sum(F.col("n") * F.col("_multiplicity"))).alias(
             "avg_gas"

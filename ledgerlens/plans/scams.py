@@ -31,6 +31,7 @@ from ledgerlens.functions import (
 )
 from ledgerlens.operators.aggregates import share_within, top_k
 from ledgerlens.operators.joins import sized_broadcast
+from ledgerlens.operators.relational import attach_labels, pivot_by
 from ledgerlens.sources import tables
 
 _V = sql_amount("value")
@@ -57,10 +58,6 @@ def _valued_payments(tx: DataFrame, scams: DataFrame, need_time: bool, *extra: s
     return rows.select(*cols)
 
 
-def _listing(scams: DataFrame, *cols: str) -> DataFrame:
-    return sized_broadcast(scams.select("address", *cols))
-
-
 # --- the scam job's two results ------------------------------------------------------
 
 def top_scams_by_value(tx: DataFrame, scams: DataFrame, k: int = 10) -> DataFrame:
@@ -68,8 +65,7 @@ def top_scams_by_value(tx: DataFrame, scams: DataFrame, k: int = 10) -> DataFram
     listed addresses. Every listing row is credited in full (rows are not
     de-duplicated). Ties by scam_id then category, as text."""
     per = _valued_payments(tx, scams, False).groupBy("to_address").agg(F.sum("v").alias("tv"))
-    listing = _listing(scams, "id", "category")
-    pairs = per.join(listing, per["to_address"] == listing["address"], "inner")
+    pairs = attach_labels(per, scams.select("address", "id", "category"), "to_address", "address")
     totals = pairs.groupBy(F.col("id").alias("scam_id"), "category").agg(F.sum("tv").alias("total_value"))
     return top_k(totals, k, [F.desc("total_value"), F.asc("scam_id"), F.asc("category")])
 
@@ -90,8 +86,7 @@ def monthly_scam_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Exact scam income per month and category as written; every listing of
     the paid address is credited in full. No row cap."""
     per = _valued_payments(tx, scams, True).groupBy("to_address", "month").agg(F.sum("v").alias("tv"))
-    listing = _listing(scams, "category")
-    pairs = per.join(listing, per["to_address"] == listing["address"], "inner")
+    pairs = attach_labels(per, scams.select("address", "category"), "to_address", "address")
     return pairs.groupBy("month", "category").agg(F.sum("tv").alias("total_value"))
 
 
@@ -153,7 +148,7 @@ def scam_category_matrix(monthly: DataFrame, categories: list[str] | None = None
     Passing ``categories`` avoids the extra job Spark runs to discover the
     pivot values.
     """
-    return monthly.groupBy("month").pivot("category", categories).agg(F.sum("total_value"))
+    return pivot_by(monthly, "month", "category", "total_value", categories)
 
 
 def run_scam_category_matrix(spark: SparkSession, root: str) -> DataFrame:
