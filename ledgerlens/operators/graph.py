@@ -42,18 +42,22 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     adj = adj.checkpoint()
     nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    held = labels
     for i in range(1, max_iter + 1):
-        cand = adj.join(labels, adj["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        best = labels.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"))
+        cand = adj.join(labels, adj["a"] == labels["node"]).select(
+            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_own")
+        )
+        own = labels.select("node", "label", F.col("label").alias("_own"))
+        best = own.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"), F.min("_own").alias("_old"))
         parent = best.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old"
         )
         jumped = _persist(jumped, i)
-        old = labels.select(F.col("node").alias("_n"), F.col("label").alias("_old"))
-        changed = jumped.join(old, jumped["node"] == old["_n"]).where(F.col("label") != F.col("_old")).count()
-        labels.unpersist()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).count()
+        held.unpersist()
+        held = jumped
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
