@@ -82,3 +82,19 @@ def test_month_labels_round_trip(spark):
     )
     got = df.select(parse_month_label(month_label("m")).cast("string").alias("x")).collect()
     assert [r.x for r in got] == ["1969-03-01", "2068-12-01", "2015-08-01"]
+
+
+def test_json_lines_results_round_trip_exactly(spark, tmp_path):
+    from ledgerlens.sources.results import read_table_result, write_table_result
+
+    root = data_dir("sf0.01")
+    t = tables.transactions(spark, root)
+    top = J.top_contracts_by_value(t, tables.contracts(spark, root))
+    path = write_table_result(top, str(tmp_path), "top10contracts")
+    back = read_table_result(spark, path, top.schema)
+    assert spark_rows(back) == spark_rows(top)
+    big = spark.createDataFrame([("a",)], "k string").select(
+        "k", F.lit("20000000000000000011").cast("decimal(38,0)").alias("v")
+    )
+    p2 = write_table_result(big, str(tmp_path), "big")
+    assert int(read_table_result(spark, p2, big.schema).first().v) == 20000000000000000011
