@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import utc_month
-from ledgerlens.session import shared_dir
+from ledgerlens.session import path_exists, shared_dir
 
 PARTITION = "month_part"
 
@@ -42,18 +42,15 @@ class MonthPartitionedTable:
     def _part(self) -> F.Column:
         return F.coalesce(F.date_format(utc_month(self.time_col), "yyyy-MM"), F.lit("none"))
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
     def initialise(self, source: DataFrame, keys: list[str]) -> None:
         """Copy ``source`` in once, one row per key (exact repeats collapse);
         later calls leave the copy alone."""
-        if self._exists(f"{self.path}/_SUCCESS"):
+        if path_exists(self.spark, f"{self.path}/_SUCCESS"):
             return
+        if path_exists(self.spark, self.path):
+            raise RuntimeError(f"incomplete copy at {self.path} from an earlier run; inspect and remove it")
         one = source.select(*self.columns).dropDuplicates(keys).withColumn(PARTITION, self._part())
-        one.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path)
+        one.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*self.columns)

@@ -3,12 +3,14 @@
 ``stream_table`` reads a folder of Parquet files as a stream; new files
 dropped into the folder are picked up by the next micro-batch.
 
-``BatchLog`` is a ``foreachBatch`` sink that writes each micro-batch to its
-own sub-folder ``batch_id=<n>``, overwriting it. If a batch is replayed after
-a failure (Structured Streaming re-runs the last uncommitted batch with the
-same id and data), the replay replaces the partial output instead of adding
-to it, so the log holds every batch exactly once. Keyed results are read as
-the latest row per key across batches.
+``BatchLog`` is a ``foreachBatch`` sink that writes each micro-batch once to
+its own sub-folder ``batch_id=<n>``. If a batch is replayed after a failure
+(Structured Streaming re-runs the last uncommitted batch with the same id and
+the same data), a folder that was already completely written is kept and the
+replay writes nothing, so the log holds every batch exactly once. Nothing is
+ever deleted; a folder left incomplete by a crash during the file commit is
+reported instead of being removed. Keyed results are read as the latest row
+per key across batches.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.session import path_exists
+
 
 def stream_table(
     spark: SparkSession,
@@ -40,7 +44,13 @@ class BatchLog:
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
+        folder = f"{self.path}/batch_id={batch_id:012d}"
+        spark = df.sparkSession
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            return
+        if path_exists(spark, folder):
+            raise RuntimeError(f"incomplete output of an earlier attempt at {folder}; inspect and remove it")
+        df.write.mode("errorifexists").parquet(folder)
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """Every logged row with its ``batch_id``; empty before the first batch."""
