@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import shared_dir
+
 
 def sessionize(points: DataFrame, key: str, ts: str, gap: int, chunk: int = 86400) -> DataFrame:
     """Group ``points`` (one row per event) into sessions.
@@ -26,7 +28,10 @@ def sessionize(points: DataFrame, key: str, ts: str, gap: int, chunk: int = 8640
     pts = points.groupBy(key, ts).agg(F.count(F.lit(1)).alias("_n")).withColumn("_c", F.floor(F.col(ts) / chunk))
 
     in_chunk = Window.partitionBy(key, "_c").orderBy(ts)
-    pts = pts.withColumn("_prev", F.lag(ts).over(in_chunk))
+    # Both the chunk summary and the per-point pass read these points; a
+    # reliable checkpoint computes them once instead of once per branch.
+    shared_dir(points.sparkSession)
+    pts = pts.withColumn("_prev", F.lag(ts).over(in_chunk)).checkpoint()
     inner_start = F.when(F.col("_prev").isNotNull() & (F.col(ts) - F.col("_prev") > gap), F.col(ts))
 
     # One summary row per (key, chunk): its first and last event and its

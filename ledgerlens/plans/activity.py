@@ -213,10 +213,14 @@ def run_rolling_30_day_value(spark: SparkSession, root: str) -> DataFrame:
 def month_over_month_growth(tx: DataFrame) -> DataFrame:
     """Monthly count beside the preceding calendar month's count and the
     growth rate. A month without rows has no count, so its successor gets a
-    null ``prev_n`` rather than the count of an earlier month."""
+    null ``prev_n`` rather than the count of an earlier month. The window
+    runs over the monthly counts (one row per month), so the table is
+    scanned once."""
     counts = monthly_transaction_count(tx)
-    prev = counts.select(F.add_months("month", 1).alias("month"), F.col("n_transactions").alias("prev_n"))
-    return counts.join(prev, "month", "left").select(
+    w = Window.orderBy("month")
+    follows = F.lag("month").over(w) == F.add_months("month", -1)
+    with_prev = counts.withColumn("prev_n", F.when(follows, F.lag("n_transactions").over(w)))
+    return with_prev.select(
         "month",
         "n_transactions",
         "prev_n",
@@ -407,14 +411,18 @@ def validation_summary(tx: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     b = blocks.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_amount("size")).alias("size"))
 
-    def rule(df: DataFrame, name: str) -> DataFrame:
-        return df.select(
-            F.lit(name).alias("rule"),
-            F.col(name).alias("n_valid"),
-            (F.col("n") - F.col(name)).alias("n_invalid"),
+    def rules(df: DataFrame, names: list[str]) -> DataFrame:
+        per_rule = F.array(
+            *[
+                F.struct(
+                    F.lit(n).alias("rule"), F.col(n).alias("n_valid"), (F.col("n") - F.col(n)).alias("n_invalid")
+                )
+                for n in names
+            ]
         )
+        return df.select(F.explode(per_rule).alias("r")).select("r.*")
 
-    return rule(t, "value").unionByName(rule(t, "gas")).unionByName(rule(t, "timestamp")).unionByName(rule(b, "size"))
+    return rules(t, ["value", "gas", "timestamp"]).unionByName(rules(b, ["size"]))
 
 
 VALIDATION_SUMMARY_SQL = f"""

@@ -246,15 +246,13 @@ def scam_status_income(tx: DataFrame, scams: DataFrame) -> DataFrame:
     )
     statuses = sized_broadcast(scams.select("address", "status", "id"))
     joined = per.join(statuses, per["to_address"] == statuses["address"], "inner")
-    income = (
-        joined.select("to_address", "status", "n", "tv")
-        .distinct()
-        .groupBy("status")
-        .agg(F.sum("n").alias("n_transactions"), F.sum("tv").alias("total_value"))
+    per_status_address = joined.groupBy("status", "to_address").agg(
+        F.max("n").alias("n"), F.max("tv").alias("tv"), F.collect_set("id").alias("ids")
     )
-    n_scams = joined.groupBy("status").agg(F.countDistinct("id").alias("n_scams"))
-    return income.join(n_scams, income["status"].eqNullSafe(n_scams["status"]), "inner").select(
-        income["status"], "n_transactions", "total_value", "n_scams"
+    return per_status_address.groupBy("status").agg(
+        F.sum("n").alias("n_transactions"),
+        F.sum("tv").alias("total_value"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("ids")))).cast("bigint").alias("n_scams"),
     )
 
 
@@ -349,24 +347,30 @@ def scam_case_mismatch_report(scams: DataFrame, tx: DataFrame) -> DataFrame:
     """Listings whose address matches transactions only after trimming and
     lower-casing: no recipient equals the address as written, and some equal
     its normal form. Only recipients that are one of those forms are
-    counted, after a broadcast semi-filter."""
+    counted, after a broadcast semi-filter, in one pass over the table."""
     cand = (
         scams.select("id", "address")
         .distinct()
         .withColumn("normal_address", normal_address("address"))
         .where(F.col("address") != F.col("normal_address"))
     )
-    forms = cand.select(F.col("address").alias("a")).union(cand.select(F.col("normal_address").alias("a")))
-    counts = paying(tx.select("to_address"), forms, address_col="a").groupBy("to_address").agg(
+    both = F.array(
+        F.struct(F.lit("exact").alias("form"), F.col("address").alias("key")),
+        F.struct(F.lit("normal").alias("form"), F.col("normal_address").alias("key")),
+    )
+    forms = cand.select("id", "address", "normal_address", F.explode(both).alias("f")).select(
+        "id", "address", "normal_address", "f.*"
+    )
+    counts = paying(tx.select("to_address"), forms, address_col="key").groupBy("to_address").agg(
         F.count(F.lit(1)).alias("n")
     )
-    counts = sized_broadcast(counts)
-    exact = counts.select(F.col("to_address").alias("_exact"))
-    normal = counts.select(F.col("to_address").alias("_norm"), F.col("n").alias("n_transactions"))
-    return (
-        cand.join(exact, cand["address"] == exact["_exact"], "left_anti")
-        .join(normal, cand["normal_address"] == normal["_norm"], "inner")
-        .select("id", "address", "normal_address", "n_transactions")
+    joined = forms.join(sized_broadcast(counts), forms["key"] == counts["to_address"], "left")
+    per = joined.groupBy("id", "address", "normal_address").agg(
+        F.max(F.when(F.col("form") == "exact", F.col("n"))).alias("_n_exact"),
+        F.max(F.when(F.col("form") == "normal", F.col("n"))).alias("n_transactions"),
+    )
+    return per.where(F.col("_n_exact").isNull() & F.col("n_transactions").isNotNull()).select(
+        "id", "address", "normal_address", "n_transactions"
     )
 
 

@@ -75,18 +75,20 @@ def run_top_sender_recipient_pairs(spark: SparkSession, root: str) -> DataFrame:
 def address_net_flow(tx: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` addresses with the largest net inflow (received minus sent).
 
-    Both directions are unioned into (address, received, sent) rows and
-    aggregated once, instead of joining two aggregates.
+    Each row is exploded into its inflow and outflow side in one pass over the
+    table and aggregated once, instead of joining or unioning two scans.
     """
     rows = valued(tx, "from_address", "to_address", need_time=False)
     zero = F.lit(0).cast(AMOUNT_TYPE)
-    inflow = rows.where(has_recipient()).select(
-        F.col("to_address").alias("address"), F.col("v").alias("received"), zero.alias("sent")
+    sides = F.array(
+        F.struct(
+            F.when(has_recipient(), F.col("to_address")).alias("address"), F.col("v").alias("received"), zero.alias("sent")
+        ),
+        F.struct(F.col("from_address").alias("address"), zero.alias("received"), F.col("v").alias("sent")),
     )
-    outflow = rows.select(F.col("from_address").alias("address"), zero.alias("received"), F.col("v").alias("sent"))
+    flows = rows.select(F.explode(sides).alias("f")).select("f.*").where(F.col("address").isNotNull())
     per = (
-        inflow.unionByName(outflow)
-        .groupBy("address")
+        flows.groupBy("address")
         .agg(F.sum("received").cast(AMOUNT_TYPE).alias("received"), F.sum("sent").cast(AMOUNT_TYPE).alias("sent"))
         .withColumn("net", (F.col("received") - F.col("sent")).cast(AMOUNT_TYPE))
     )
