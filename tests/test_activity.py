@@ -59,3 +59,49 @@ def test_months_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == ["2015-12-01", "2016-01-01"]
+
+
+def test_gas_price_forecast_matches_numpy_fit(spark):
+    import math
+
+    import numpy as np
+
+    from tests.conftest import data_dir, sql_rows
+
+    root = data_dir("sf0.01")
+    means = sorted(sql_rows(root, A.MONTHLY_AVERAGE_GAS_PRICE_SQL))
+    pts = [(m, v) for m, v in means if v > 0][-12:]
+    x = np.array([(m.year - 2015) * 12 + m.month - 8 for m, _ in pts], dtype=float)
+    y = np.log([v for _, v in pts])
+    slope, intercept = np.polyfit(x, y, 1)
+    want = math.exp(intercept + slope * (x[-1] + 1))
+    got = A.run_gas_price_forecast(spark, root).first()
+    assert got.n_months == len(pts)
+    assert abs(got.forecast_avg_gas_price - want) <= 1e-6 * want
+    last = pts[-1][0]
+    assert (got.forecast_month.year * 12 + got.forecast_month.month) == last.year * 12 + last.month + 1
+
+
+def test_sample_is_a_bernoulli_subset(spark):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions import utc_month
+    from ledgerlens.sources import tables
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.1")
+    tx = tables.transactions(spark, root)
+    sample = A.sampled_transactions(tx)
+    n = tx.count()
+    k = sample.count()
+    assert abs(k - 0.01 * n) <= 5 * math.sqrt(0.0099 * n) + 1
+    assert sample.exceptAll(tx).count() == 0
+    assert sorted(map(tuple, A.sampled_transactions(tx).collect())) == sorted(map(tuple, sample.collect()))
+    per_month = tx.groupBy(utc_month("block_timestamp").alias("m")).count().join(
+        sample.groupBy(utc_month("block_timestamp").alias("m")).agg(F.count(F.lit(1)).alias("s")), "m", "left"
+    )
+    for r in per_month.collect():
+        s = r.s or 0
+        assert abs(s - 0.01 * r["count"]) <= 5 * math.sqrt(0.0099 * r["count"]) + 1
