@@ -27,9 +27,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
+    """``broadcast(df)`` when it is proven small, else ``df`` unchanged.
+
+    ``small`` passes in a check already made on a table that bounds ``df``
+    (a raw dimension table bounds every projection and distinct of it), so a
+    query checks its dimension once rather than once per derived table.
+    """
+    if small is None:
+        small = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if small else df
 
 
 def listed_keys(dim: DataFrame, key: str, alias: str = "_listed_key") -> DataFrame:

@@ -94,12 +94,14 @@ def join_with_repeats(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key:
     return facts.join(mult.withColumnRenamed(dim_key, "_mk"), facts[fact_key] == F.col("_mk"), "inner").drop("_mk")
 
 
-def attach_labels(facts: DataFrame, labels: DataFrame, fact_key: str, label_key: str) -> DataFrame:
+def attach_labels(
+    facts: DataFrame, labels: DataFrame, fact_key: str, label_key: str, small: bool | None = None
+) -> DataFrame:
     """Many-to-many join tagging each fact with every label row of its key.
 
     The label table is broadcast when a bounded count proves it small.
     """
-    lab = sized_broadcast(labels)
+    lab = sized_broadcast(labels, small=small)
     return facts.join(lab, facts[fact_key] == lab[label_key], "inner")
 
 

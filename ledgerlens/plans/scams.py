@@ -30,7 +30,7 @@ from ledgerlens.functions import (
     utc_timestamp,
 )
 from ledgerlens.operators.aggregates import share_within, top_k
-from ledgerlens.operators.joins import sized_broadcast
+from ledgerlens.operators.joins import fits_broadcast, sized_broadcast
 from ledgerlens.operators.relational import attach_labels, pivot_by
 from ledgerlens.sources import tables
 
@@ -38,19 +38,21 @@ _V = sql_amount("value")
 _M = sql_utc_month("block_timestamp")
 
 
-def paying(tx: DataFrame, addresses: DataFrame, key: str = "to_address", address_col: str = "address") -> DataFrame:
+def paying(
+    tx: DataFrame, addresses: DataFrame, key: str = "to_address", address_col: str = "address", small: bool | None = None
+) -> DataFrame:
     """Transactions whose ``key`` is one of ``addresses[address_col]``.
 
     A left-semi join against the distinct addresses; broadcast when that set
     is proven small, so the filter runs inside the scan with no shuffle.
     """
     keys = addresses.select(F.col(address_col).alias("_scam_address")).where(F.col("_scam_address").isNotNull()).distinct()
-    keys = sized_broadcast(keys)
+    keys = sized_broadcast(keys, small=small)
     return tx.join(keys, tx[key] == keys["_scam_address"], "left_semi")
 
 
-def _valued_payments(tx: DataFrame, scams: DataFrame, need_time: bool, *extra: str) -> DataFrame:
-    rows = paying(tx, scams).where(is_amount("value"))
+def _valued_payments(tx: DataFrame, scams: DataFrame, need_time: bool, *extra: str, small: bool | None = None) -> DataFrame:
+    rows = paying(tx, scams, small=small).where(is_amount("value"))
     cols = ["to_address", *extra, valid_amount("value").alias("v")]
     if need_time:
         rows = rows.where(has_calendar_time("block_timestamp"))
@@ -64,8 +66,9 @@ def top_scams_by_value(tx: DataFrame, scams: DataFrame, k: int = 10) -> DataFram
     """The ``k`` (id, category) scams that received most value over all their
     listed addresses. Every listing row is credited in full (rows are not
     de-duplicated). Ties by scam_id then category, as text."""
-    per = _valued_payments(tx, scams, False).groupBy("to_address").agg(F.sum("v").alias("tv"))
-    pairs = attach_labels(per, scams.select("address", "id", "category"), "to_address", "address")
+    small = fits_broadcast(scams)
+    per = _valued_payments(tx, scams, False, small=small).groupBy("to_address").agg(F.sum("v").alias("tv"))
+    pairs = attach_labels(per, scams.select("address", "id", "category"), "to_address", "address", small)
     totals = pairs.groupBy(F.col("id").alias("scam_id"), "category").agg(F.sum("tv").alias("total_value"))
     return top_k(totals, k, [F.desc("total_value"), F.asc("scam_id"), F.asc("category")])
 
@@ -85,8 +88,9 @@ def run_top_scams_by_value(spark: SparkSession, root: str) -> DataFrame:
 def monthly_scam_value(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Exact scam income per month and category as written; every listing of
     the paid address is credited in full. No row cap."""
-    per = _valued_payments(tx, scams, True).groupBy("to_address", "month").agg(F.sum("v").alias("tv"))
-    pairs = attach_labels(per, scams.select("address", "category"), "to_address", "address")
+    small = fits_broadcast(scams)
+    per = _valued_payments(tx, scams, True, small=small).groupBy("to_address", "month").agg(F.sum("v").alias("tv"))
+    pairs = attach_labels(per, scams.select("address", "category"), "to_address", "address", small)
     return pairs.groupBy("month", "category").agg(F.sum("tv").alias("total_value"))
 
 
@@ -157,14 +161,15 @@ def run_scam_category_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 # --- per-scam profiles --------------------------------------------------------------
 
-def _id_addresses(scams: DataFrame) -> DataFrame:
-    return sized_broadcast(scams.select("id", "address").distinct())
+def _id_addresses(scams: DataFrame, small: bool) -> DataFrame:
+    return sized_broadcast(scams.select("id", "address").distinct(), small=small)
 
 
 def scam_first_last_seen(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Per scam id: first and last paying transaction time, count and exact
     total, each transaction counted once per id."""
-    rows = paying(tx, scams).select(
+    small = fits_broadcast(scams)
+    rows = paying(tx, scams, small=small).select(
         "to_address", "block_timestamp", amount("value").alias("v")
     ).where(F.col("v").isNotNull() & utc_month("block_timestamp").isNotNull())
     per = rows.groupBy("to_address").agg(
@@ -173,7 +178,7 @@ def scam_first_last_seen(tx: DataFrame, scams: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.sum("v").alias("tv"),
     )
-    ids = _id_addresses(scams)
+    ids = _id_addresses(scams, small)
     agg = per.join(ids, per["to_address"] == ids["address"], "inner").groupBy("id").agg(
         F.min("t0").alias("t0"), F.max("t1").alias("t1"), F.sum("n").alias("n_transactions"), F.sum("tv").alias("total_value")
     )
@@ -207,10 +212,11 @@ def scam_victim_counts(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Per scam id: distinct paying senders, payments, exact total and largest
     single payment; each transaction counted once per id. Payments are first
     reduced to (recipient, sender) aggregates."""
-    per = _valued_payments(tx, scams, False, "from_address").groupBy("to_address", "from_address").agg(
+    small = fits_broadcast(scams)
+    per = _valued_payments(tx, scams, False, "from_address", small=small).groupBy("to_address", "from_address").agg(
         F.count(F.lit(1)).alias("n"), F.sum("v").alias("tv"), F.max("v").alias("mv")
     )
-    ids = _id_addresses(scams)
+    ids = _id_addresses(scams, small)
     return (
         per.join(ids, per["to_address"] == ids["address"], "inner")
         .groupBy("id")
@@ -241,10 +247,11 @@ def scam_status_income(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Scam income per listed status (null status is its own group): each
     transaction counts once per distinct status listing its recipient;
     ``n_scams`` counts distinct ids among the matching listings."""
-    per = _valued_payments(tx, scams, False).groupBy("to_address").agg(
+    small = fits_broadcast(scams)
+    per = _valued_payments(tx, scams, False, small=small).groupBy("to_address").agg(
         F.count(F.lit(1)).alias("n"), F.sum("v").alias("tv")
     )
-    statuses = sized_broadcast(scams.select("address", "status", "id"))
+    statuses = sized_broadcast(scams.select("address", "status", "id"), small=small)
     joined = per.join(statuses, per["to_address"] == statuses["address"], "inner")
     per_status_address = joined.groupBy("status", "to_address").agg(
         F.max("n").alias("n"), F.max("tv").alias("tv"), F.collect_set("id").alias("ids")
@@ -284,11 +291,12 @@ def normalised_scam_category_income(tx: DataFrame, scams: DataFrame) -> DataFram
     norm = scams.select(
         "id", normal_category("category").alias("category"), normal_address("address").alias("address")
     )
-    listing = sized_broadcast(norm.select("address", "category").distinct())
+    small = fits_broadcast(scams)
+    listing = sized_broadcast(norm.select("address", "category").distinct(), small=small)
     rows = tx.select(normal_address("to_address").alias("to_address"), amount("value").alias("v")).where(
         F.col("v").isNotNull()
     )
-    rows = paying(rows, listing)
+    rows = paying(rows, listing, small=small)
     per = rows.groupBy("to_address").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("tv"))
     income = (
         per.join(listing, per["to_address"] == listing["address"], "inner")
@@ -361,10 +369,11 @@ def scam_case_mismatch_report(scams: DataFrame, tx: DataFrame) -> DataFrame:
     forms = cand.select("id", "address", "normal_address", F.explode(both).alias("f")).select(
         "id", "address", "normal_address", "f.*"
     )
-    counts = paying(tx.select("to_address"), forms, address_col="key").groupBy("to_address").agg(
+    small = fits_broadcast(scams)
+    counts = paying(tx.select("to_address"), forms, address_col="key", small=small).groupBy("to_address").agg(
         F.count(F.lit(1)).alias("n")
     )
-    joined = forms.join(sized_broadcast(counts), forms["key"] == counts["to_address"], "left")
+    joined = forms.join(sized_broadcast(counts, small=small), forms["key"] == counts["to_address"], "left")
     per = joined.groupBy("id", "address", "normal_address").agg(
         F.max(F.when(F.col("form") == "exact", F.col("n"))).alias("_n_exact"),
         F.max(F.when(F.col("form") == "normal", F.col("n"))).alias("n_transactions"),
