@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.joins import sized_broadcast
 from ledgerlens.session import shared_dir
 
+# Each iteration reads the previous state twice, so the logical plan doubles
+# per iteration until a checkpoint cuts it; five iterations bound it at 32x.
 CHECKPOINT_EVERY = 5
 
 

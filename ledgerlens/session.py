@@ -79,6 +79,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file; False when it already exists.
+
+    Markers record that a step completed: a step counts as done only once its
+    marker exists, and creating one is a single file-system operation.
+    """
+    fs, p = _fs_path(spark, path)
+    return bool(fs.createNewFile(p))
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly under ``folder`` (empty when missing)."""
+    fs, p = _fs_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+
+
 def results_root(spark: SparkSession) -> str:
     """Where jobs store their result folders.
 

@@ -89,8 +89,8 @@ def test_resumed_load_equals_merge(spark, which, tmp_path):
     state = str(tmp_path / "load")
     load = D.ResumableLoad(spark, state)
     assert load.apply(lines, max_files=2) == 2
-    # A crash mid-file leaves an uncommitted delta folder behind.
-    spark.range(3).write.parquet(state + "/deltas/99999999-partial")
+    # A crash mid-file leaves rows without a commit marker behind.
+    spark.range(3).write.parquet(state + "/attempts/partial")
     load = D.ResumableLoad(spark, state)
     load.apply(lines, max_files=1)
     restarted = D.ResumableLoad(spark, state)

@@ -1,14 +1,12 @@
 """Sender, session and data-quality queries."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.plans import deliveries as D
 from ledgerlens.plans import quality as Q
 from ledgerlens.plans import senders as S
 from ledgerlens.operators.sessions import sessionize
-from ledgerlens.sources import tables
-from tests.conftest import assert_same, data_dir, spark_rows, sql_rows
+from tests.conftest import assert_same, data_dir, sql_rows
 
 CASES = [
     (S.run_top_senders_by_value, S.TOP_SENDERS_BY_VALUE_SQL),
