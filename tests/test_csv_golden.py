@@ -111,3 +111,36 @@ def test_scam_results(exports):
     got = {r.month: (r["Fake:ICO"], r["Phishing"], r["Scamming"]) for r in matrix.collect()}
     assert got[m("2015-08")] == (None, 5, None)
     assert tuple(int(x) for x in got[m("2016-01")]) == (400, 407, 400)
+
+
+# Made-up rows, each exercising one validity rule.
+ODD_TRANSACTIONS = """t1,,,,,,0xa,1.5,21000,50,,1438905600,,,
+t2,,,,,,0xa,nan,21000,50,,1438905600,,,
+t3,,,,,,0xa,1_000,21000,50,,1438905600,,,
+t4,,,,,,0xa,{big},21000,50,,1438905600,,,
+t5,,,,,,0xa,7,21000,50,,,,,
+t6,,,,,,0xa,,21000,50,,1438905600,,,
+t7,,,,,,0xa,3,21000,50,,1438905600,,,
+""".format(big="1" * 39)
+
+
+def test_divergent_rows(spark, tmp_path):
+    (tmp_path / "t.csv").write_text(ODD_TRANSACTIONS)
+    (tmp_path / "c.csv").write_text("0xa\n")
+    (tmp_path / "s.csv").write_text("9,,,,Phishing,,0xa\nshort,line\n")
+    tx = csv_exports.read_transactions_csv(spark, str(tmp_path / "t.csv"))
+    c = csv_exports.read_contracts_csv(spark, str(tmp_path / "c.csv"))
+    s = csv_exports.read_scams_csv(spark, str(tmp_path / "s.csv"))
+    # Only t7 has a valid value and a timestamp; t5 has a value but no time.
+    assert rows(activity.monthly_transaction_count(tx), "month", "n_transactions") == [(m("2015-08"), 1)]
+    # Queries that do not need a month keep t5.
+    assert [int(r.total_value) for r in contracts.top_contracts_by_value(tx, c).collect()] == [10]
+    assert [int(r.total_value) for r in scams.top_scams_by_value(tx, s).collect()] == [10]
+    # Gas queries ignore the value: t1-t4, t6 and t7 count, t5 lacks a time.
+    assert rows(activity.monthly_average_gas_price(tx), "month", "avg_gas_price") == [(m("2015-08"), 50.0)]
+    gas = contracts.monthly_contract_gas(tx, c).collect()
+    assert len(gas) == 1 and gas[0].avg_gas == 21000.0
+    # The first-transaction ranking needs all three amounts: only t7 qualifies.
+    first = contracts.top_contracts_first_transaction(tx, c).collect()
+    assert [(r.address, int(r.value)) for r in first] == [("0xa", 3)]
+    assert s.count() == 1
