@@ -67,8 +67,20 @@ def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def pivot_by(df: DataFrame, index: str, column: str, value: str, categories: Sequence[str] | None = None) -> DataFrame:
     """Long to wide: one column per category, summing repeated cells; absent
-    cells are null. Pass ``categories`` to skip the discovery job."""
-    return df.groupBy(index).pivot(column, list(categories) if categories is not None else None).agg(F.sum(value))
+    cells are null. Pass ``categories`` to skip the discovery job.
+
+    Column names are resolved without regard to case, so categories that
+    differ only in case (``Phishing``, ``phishing``) would give ambiguous
+    columns; every later one of them gets a `` (2)``, `` (3)``... suffix.
+    """
+    wide = df.groupBy(index).pivot(column, list(categories) if categories is not None else None).agg(F.sum(value))
+    seen: dict[str, int] = {}
+    names = []
+    for name in wide.columns:
+        n = seen.get(name.lower(), 0) + 1
+        seen[name.lower()] = n
+        names.append(name if n == 1 else f"{name} ({n})")
+    return wide.toDF(*names)
 
 
 # --- joins ---------------------------------------------------------------------------------
