@@ -50,6 +50,7 @@ def test_legacy_export_layout(spark, tmp_path):
     counts = sql_rows(root, A.MONTHLY_TRANSACTION_COUNT_SQL)
     body = _body(folder, "numtransactions")
     assert body == [[m.strftime("%m-%y"), n] for m, n in counts]
+    assert out["numtransactions"].body == json.dumps(body)
     assert out["numtransactions"].n_rows == len(body)
     top = _body(folder, "scamvalues")
     want = sql_rows(root, S.TOP_SCAMS_BY_VALUE_SQL)
