@@ -8,7 +8,7 @@ with one shuffle of narrow rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import AMOUNT_TYPE, amount, sql_amount, sql_utc_month, utc_month
@@ -178,9 +178,9 @@ def orphaned_hashes(blocks: DataFrame) -> DataFrame:
     """Hashes of orphaned blocks: another hash of the same number is the
     parent of some block, and this one is the parent of none."""
     flagged = _hashes_with_parent_flag(blocks)
-    per_number = flagged.groupBy("number").agg(F.count_if("is_parent").alias("_np"))
+    parents_at_number = F.sum(F.col("is_parent").cast("int")).over(Window.partitionBy("number"))
     return (
-        flagged.join(per_number, "number")
+        flagged.withColumn("_np", parents_at_number)
         .where(~F.col("is_parent") & (F.col("_np") >= 1))
         .select(F.col("hash").alias("orphan_hash"))
     )
