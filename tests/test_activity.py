@@ -105,3 +105,23 @@ def test_sample_is_a_bernoulli_subset(spark):
     for r in per_month.collect():
         s = r.s or 0
         assert abs(s - 0.01 * r["count"]) <= 5 * math.sqrt(0.0099 * r["count"]) + 1
+
+
+def test_amount_rule_matches_python_on_random_text(spark):
+    import random
+    import re
+
+    from ledgerlens.functions import amount
+
+    rnd = random.Random(11)
+    alphabet = ["0", "1", "9", "5", " ", "+", "-", ".", "e", "E", "_", "x", "a", "\t", "N"]
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(3000)]
+    texts += ["1" * n for n in (1, 18, 19, 37, 38, 39, 40)] + [" " * 3 + "7" + " " * 2, "-0", "+0"]
+
+    def rule(t):
+        s = t.strip(" ")
+        return int(s) if re.fullmatch(r"[+-]?[0-9]{1,38}", s) else None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (int(r.a) if r.a is not None else None) for r in df.select("i", amount("t").alias("a")).collect()}
+    assert all(got[i] == rule(t) for i, t in enumerate(texts))
