@@ -31,7 +31,7 @@ from ledgerlens.functions import (
 )
 from ledgerlens.operators.aggregates import share_within, top_k
 from ledgerlens.operators.joins import fits_broadcast, sized_broadcast
-from ledgerlens.operators.relational import attach_labels, pivot_by
+from ledgerlens.operators.relational import attach_labels, pivot_by, sort_by_month
 from ledgerlens.sources import tables
 
 _V = sql_amount("value")
@@ -146,13 +146,14 @@ def run_scam_income_running_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scam_category_matrix(monthly: DataFrame, categories: list[str] | None = None) -> DataFrame:
-    """Monthly scam income as a month-by-category table: one column per
-    category, null where a month has no income of that category.
+    """Monthly scam income as a month-by-category table in calendar order:
+    one column per category, null where a month has no income of that
+    category.
 
     Passing ``categories`` avoids the extra job Spark runs to discover the
     pivot values.
     """
-    return pivot_by(monthly, "month", "category", "total_value", categories)
+    return sort_by_month(pivot_by(monthly, "month", "category", "total_value", categories))
 
 
 def run_scam_category_matrix(spark: SparkSession, root: str) -> DataFrame:

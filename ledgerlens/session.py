@@ -9,7 +9,6 @@ object store, never a machine-local temporary folder.
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -112,7 +111,3 @@ def results_root(spark: SparkSession) -> str:
     root = spark.conf.get("ledgerlens.results.dir", None)
     return (root or shared_dir(spark) + "/results").rstrip("/")
 
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder path under the shared folder for one run's data."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"

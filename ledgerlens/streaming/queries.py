@@ -181,6 +181,11 @@ def start_delivery_ingest(line_stream: DataFrame, state_path: str, available_now
     return q
 
 
+def delivery_ingest_quarantine(spark: SparkSession, state_path: str) -> DataFrame:
+    """Every delivered line the ingest rejected so far, with its reason."""
+    return BatchLog(f"{state_path}/quarantine").read(spark, QUARANTINE_SCHEMA).drop("batch_id")
+
+
 def delivery_ingest_result(spark: SparkSession, base: DataFrame, state_path: str) -> DataFrame:
     """The current merged table: ``base`` upserted with every ingested delivery."""
     delivered = BatchLog(f"{state_path}/deliveries").read(spark, DELIVERY_SCHEMA).drop("batch_id")

@@ -58,3 +58,31 @@ def test_labels_and_numbers(spark):
         parse_number("t").alias("e"),
     ).first()
     assert r.j == "08-15:Fake:ICO" and r.s == ["08-15", "Fake:ICO"] and r.i == 12 and r.d == 1000.0 and r.e is None
+
+
+def test_catalogue_operators(spark):
+    lines = spark.createDataFrame([("a,1,x",), ("b,2",), ("c,3,y",)], "line string").withColumn(
+        "f", F.split("line", ",", -1)
+    )
+    kept = R.filter_field_count(lines, "f", 3)
+    assert kept.count() == 2
+    named = R.project_fields(kept, "f", {"k": 0, "n": 1})
+    assert sorted(map(tuple, named.collect())) == [("a", "1"), ("c", "3")]
+    nums = named.withColumn("v", parse_number("n"))
+    assert R.filter_numeric(nums, ["v"]).count() == 2
+    assert R.distinct_keys(spark.createDataFrame([("a",), ("a",), ("b",)], "k string"), ["k"]).count() == 2
+    sums = R.sum_double_by(nums, ["k"], "n")
+    joined = R.join_aggregates(sums, R.count_by(nums, ["k"]), "k").collect()
+    assert sorted((r.k, r.total, r.n) for r in joined) == [("a", 1.0, 1), ("c", 3.0, 1)]
+    months = spark.createDataFrame([("2016-01-01",), ("2015-12-01",)], "m string").select(F.col("m").cast("date").alias("month"))
+    assert [str(r.month) for r in R.sort_by_month(months).collect()] == ["2015-12-01", "2016-01-01"]
+
+
+def test_object_store_settings():
+    from ledgerlens.session import object_store_conf
+
+    conf = object_store_conf("http://store:9000", path_style=True, ssl=False)
+    assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store:9000"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert not any("key" in k for k in conf)

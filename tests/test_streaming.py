@@ -73,6 +73,9 @@ def test_delivery_ingest_equals_batch_merge(spark, tmp_path):
         S.start_delivery_ingest(stream_table(spark, landing, lines.schema, "export_lines*.parquet"), state)
     got = S.delivery_ingest_result(spark, tx, state)
     assert spark_rows(got) == spark_rows(D.merge_transaction_deliveries(tx, lines))
+    rejected = S.delivery_ingest_quarantine(spark, state)
+    want = D.quarantine_bad_lines(lines.where(F.col("file_name").startswith("transactions_")))
+    assert spark_rows(rejected) == spark_rows(want)
 
 
 def test_daily_miner_blocks_counts_repeats_once(spark, tmp_path):
