@@ -29,14 +29,15 @@ def _persist(df: DataFrame, iteration: int) -> DataFrame:
     return df.cache()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000) -> DataFrame:
     """Label every node with the least node id of its undirected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
     least label among itself and its neighbours, then the label of its label.
     Labels are node ids of the same component and never increase, so the
     fixed point is reached in a number of rounds logarithmic in the component
-    diameter for typical graphs. Returns ``node, component``.
+    diameter for typical graphs. Returns ``node, component``; raises rather
+    than return unfinished labels if ``max_iter`` rounds do not suffice.
     """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
@@ -61,8 +62,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         held = jumped
         labels = jumped.select("node", "label")
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError(f"components did not converge in {max_iter} rounds")
 
 
 def pagerank(
@@ -113,8 +114,8 @@ def pagerank(
         ranks = new.drop("_old")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"PageRank did not reach tolerance {tol} in {max_iter} iterations")
 
 
 def reach_within(edges: DataFrame, seeds: DataFrame, max_hops: int, src: str = "src", dst: str = "dst") -> DataFrame:
