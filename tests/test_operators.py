@@ -86,3 +86,14 @@ def test_object_store_settings():
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert not any("key" in k for k in conf)
+
+
+def test_command_line_lists_and_runs(spark, tmp_path, capsys):
+    from ledgerlens.__main__ import available, main
+    from tests.conftest import data_dir
+
+    assert {"monthly_transaction_count", "stream_scam_alerts", "scam_category_matrix"} <= set(available())
+    assert main(["--list"]) == 0
+    out = str(tmp_path / "out")
+    assert main(["top_miners_by_size", data_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 10
