@@ -111,3 +111,22 @@ def test_maintained_merge_rewrites_only_touched_months_and_is_idempotent(spark,
     assert spark_rows(D.run_merge_block_deliveries(spark, root)) == want_blocks
     table = D.maintained_table(spark, root, "transactions")
     assert table.applied_files().count() > 0
+
+
+@pytest.mark.parametrize(
+    "run,sql",
+    [
+        (D.run_parse_transaction_lines, D.PARSE_TRANSACTION_LINES_SQL),
+        (D.run_parse_block_lines, D.PARSE_BLOCK_LINES_SQL),
+        (D.run_parse_contract_lines, D.PARSE_CONTRACT_LINES_SQL),
+        (D.run_quarantine_bad_lines, D.QUARANTINE_BAD_LINES_SQL),
+        (D.run_merge_transaction_deliveries, D.MERGE_TRANSACTION_DELIVERIES_SQL),
+    ],
+    ids=["tx", "blocks", "contracts", "quarantine", "merge"],
+)
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
+def test_delivery_queries_match_sql(spark, run, sql, which):
+    from tests.conftest import assert_same
+
+    root = data_dir(which)
+    assert_same(run(spark, root), root, sql)
