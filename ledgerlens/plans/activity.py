@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import (
     AMOUNT_TYPE,
     amount,
+    has_calendar_time,
     is_amount,
     month_index,
     sql_amount,
     sql_utc_day,
     sql_utc_month,
     utc_month,
+    valid_amount,
 )
 from ledgerlens.operators.aggregates import exact_mean, share_within
 from ledgerlens.plans.prepared import gassed, timed, valued
@@ -137,8 +139,8 @@ def approx_gas_price_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFram
     month, so memory is bounded by ``accuracy`` regardless of month size; its
     rank error is at most ``n / accuracy``.
     """
-    rows = tx.select(amount("gas_price").alias("gp"), utc_month("block_timestamp").alias("month")).where(
-        F.col("gp").isNotNull() & F.col("month").isNotNull()
+    rows = tx.where(is_amount("gas_price") & has_calendar_time("block_timestamp")).select(
+        valid_amount("gas_price").alias("gp"), utc_month("block_timestamp").alias("month")
     )
     q = F.percentile_approx(F.col("gp").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return (
@@ -442,3 +444,17 @@ SELECT 'size', count(*) FILTER (WHERE {sql_amount('size')} IS NOT NULL),
 
 def run_validation_summary(spark: SparkSession, root: str) -> DataFrame:
     return validation_summary(tables.transactions(spark, root), tables.blocks(spark, root))
+
+
+GAS_PRICE_FORECAST_SQL = f"""
+WITH m AS ({MONTHLY_AVERAGE_GAS_PRICE_SQL}),
+p AS (SELECT month, avg_gas_price, CAST((year(month) - 2015) * 12 + month(month) - 8 AS DOUBLE) AS x
+      FROM m WHERE avg_gas_price > 0 ORDER BY month DESC LIMIT 12),
+f AS (SELECT regr_intercept(ln(avg_gas_price), x) AS a, regr_slope(ln(avg_gas_price), x) AS b,
+             max(month) AS last_month, arg_max(avg_gas_price, month) AS last_avg_gas_price,
+             max(x) AS last_x, count(*) AS n_months FROM p)
+SELECT CAST(last_month + INTERVAL 1 MONTH AS DATE) AS forecast_month,
+       exp(coalesce(a, ln(last_avg_gas_price)) + coalesce(b, 0) * (last_x + 1)) AS forecast_avg_gas_price,
+       last_month, last_avg_gas_price, exp(coalesce(b, 0)) AS monthly_growth_factor, n_months
+FROM f WHERE n_months > 0
+"""

@@ -16,6 +16,7 @@ CASES = [
     (A.run_fee_market_adoption, A.FEE_MARKET_ADOPTION_SQL),
     (A.run_monthly_gas_price_trend, A.MONTHLY_GAS_PRICE_TREND_SQL),
     (A.run_validation_summary, A.VALIDATION_SUMMARY_SQL),
+    (A.run_gas_price_forecast, A.GAS_PRICE_FORECAST_SQL),
 ]
 
 

@@ -121,8 +121,9 @@ def test_maintained_merge_rewrites_only_touched_months_and_is_idempotent(spark,
         (D.run_parse_contract_lines, D.PARSE_CONTRACT_LINES_SQL),
         (D.run_quarantine_bad_lines, D.QUARANTINE_BAD_LINES_SQL),
         (D.run_merge_transaction_deliveries, D.MERGE_TRANSACTION_DELIVERIES_SQL),
+        (D.run_merge_block_deliveries, D.MERGE_BLOCK_DELIVERIES_SQL),
     ],
-    ids=["tx", "blocks", "contracts", "quarantine", "merge"],
+    ids=["tx", "blocks", "contracts", "quarantine", "merge", "merge_blocks"],
 )
 @pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_delivery_queries_match_sql(spark, run, sql, which):
