@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
     AMOUNT_TYPE,
-    amount,
     has_calendar_time,
     is_amount,
     month_index,
@@ -246,7 +245,7 @@ def value_digit_bands(tx: DataFrame) -> DataFrame:
     """Transfers by order of magnitude: band is the digit count of the absolute
     value without leading zeros (0 for zero)."""
     digits = F.regexp_replace(F.regexp_replace(F.trim("value"), r"^[+-]", ""), r"^0+", "")
-    rows = tx.select(amount("value").alias("v"), F.length(digits).cast("int").alias("band")).where(F.col("v").isNotNull())
+    rows = tx.where(is_amount("value")).select(valid_amount("value").alias("v"), F.length(digits).cast("int").alias("band"))
     return rows.groupBy("band").agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("v").alias("total_value"))
 
 
@@ -273,8 +272,8 @@ def whale_transfers(tx: DataFrame, min_wei: int = WHALE_MIN_WEI) -> DataFrame:
     The value filter runs before the de-duplication, so only the rare large
     transfers reach the shuffle.
     """
-    rows = tx.select(
-        "hash", "block_hash", "from_address", "to_address", "block_timestamp", amount("value").alias("value")
+    rows = tx.where(is_amount("value")).select(
+        "hash", "block_hash", "from_address", "to_address", "block_timestamp", valid_amount("value").alias("value")
     ).where(F.col("value") >= F.lit(str(min_wei)).cast(AMOUNT_TYPE))
     return rows.dropDuplicates(["hash", "block_hash"]).withColumn(
         "ether", F.col("value").cast("double") / float(WEI_PER_ETHER)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import amount
+from ledgerlens.functions import is_amount, valid_amount
 from ledgerlens.operators.graph import connected_components, pagerank, reach_within
 from ledgerlens.plans.prepared import has_recipient
 from ledgerlens.session import shared_dir
@@ -19,8 +19,8 @@ def transfer_edges(tx: DataFrame) -> DataFrame:
     """Distinct directed (src, dst) pairs of positive valid-value transfers to
     a non-empty recipient."""
     return (
-        tx.where(has_recipient())
-        .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"), amount("value").alias("v"))
+        tx.where(has_recipient() & is_amount("value"))
+        .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"), valid_amount("value").alias("v"))
         .where(F.col("v") > 0)
         .select("src", "dst")
         .distinct()

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
-    amount,
     has_calendar_time,
     is_amount,
     valid_amount,
@@ -170,9 +169,8 @@ def scam_first_last_seen(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """Per scam id: first and last paying transaction time, count and exact
     total, each transaction counted once per id."""
     small = fits_broadcast(scams)
-    rows = paying(tx, scams, small=small).select(
-        "to_address", "block_timestamp", amount("value").alias("v")
-    ).where(F.col("v").isNotNull() & utc_month("block_timestamp").isNotNull())
+    ok = is_amount("value") & has_calendar_time("block_timestamp")
+    rows = paying(tx, scams, small=small).where(ok).select("to_address", "block_timestamp", valid_amount("value").alias("v"))
     per = rows.groupBy("to_address").agg(
         F.min("block_timestamp").alias("t0"),
         F.max("block_timestamp").alias("t1"),
@@ -294,8 +292,8 @@ def normalised_scam_category_income(tx: DataFrame, scams: DataFrame) -> DataFram
     )
     small = fits_broadcast(scams)
     listing = sized_broadcast(norm.select("address", "category").distinct(), small=small)
-    rows = tx.select(normal_address("to_address").alias("to_address"), amount("value").alias("v")).where(
-        F.col("v").isNotNull()
+    rows = tx.where(is_amount("value")).select(
+        normal_address("to_address").alias("to_address"), valid_amount("value").alias("v")
     )
     rows = paying(rows, listing, small=small)
     per = rows.groupBy("to_address").agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("tv"))

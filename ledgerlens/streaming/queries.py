@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions import amount, utc_day, utc_hour_start, utc_month
+from ledgerlens.functions import has_calendar_time, is_amount, utc_day, utc_hour_start, utc_month, valid_amount
 from ledgerlens.operators.aggregates import exact_mean
 from ledgerlens.operators.joins import sized_broadcast
 from ledgerlens.plans.deliveries import TRANSACTION_FILE_PREFIX, TRANSACTION_KEYS, delivered_transactions, quarantine_bad_lines, upsert
@@ -48,8 +48,8 @@ MONTHLY_COUNTS_STATE = "month date, n_transactions bigint, sum_value decimal(38,
 
 def monthly_counts_stream(tx_stream: DataFrame) -> DataFrame:
     """Running monthly count and exact value sum of valid-value rows."""
-    rows = tx_stream.select(amount("value").alias("v"), utc_month("block_timestamp").alias("month")).where(
-        F.col("v").isNotNull() & F.col("month").isNotNull()
+    rows = tx_stream.where(is_amount("value") & has_calendar_time("block_timestamp")).select(
+        valid_amount("value").alias("v"), utc_month("block_timestamp").alias("month")
     )
     return rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_transactions"), F.sum("v").alias("sum_value"))
 
@@ -74,9 +74,10 @@ HOURLY_GAS_STATE = "hour_start timestamp, n_transactions bigint, sum_gas_price d
 def hourly_gas_price_stream(tx_stream: DataFrame) -> DataFrame:
     """Per UTC hour: count, exact sum and maximum of valid gas prices (rows
     with valid gas and gas_price and a timestamp)."""
-    rows = tx_stream.select(
-        amount("gas").alias("g"), amount("gas_price").alias("gp"), utc_hour_start("block_timestamp").alias("hour_start")
-    ).where(F.col("g").isNotNull() & F.col("gp").isNotNull() & F.col("hour_start").isNotNull())
+    ok = is_amount("gas") & is_amount("gas_price") & has_calendar_time("block_timestamp")
+    rows = tx_stream.where(ok).select(
+        valid_amount("gas_price").alias("gp"), utc_hour_start("block_timestamp").alias("hour_start")
+    )
     return rows.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("n_transactions"), F.sum("gp").alias("sum_gas_price"), F.max("gp").alias("max_gas_price")
     )
