@@ -22,6 +22,9 @@ def _lines(spark, rows):
 def test_parse_and_quarantine_rules(spark):
     import datetime as dt
 
+    # Made-up delivered lines: a header with a byte-order mark, a good line,
+    # a blank line, one short field, a non-integer nonce, an empty hash, a
+    # quoted comma and a line with empty amounts.
     t = dt.datetime(2022, 5, 2)
     good = "0xh1,5,0xb1,100,0,0xf,0xt,10,21000,5,0x,1651000000,,,0"
     rows = [
@@ -64,6 +67,7 @@ def test_line_accounting_law(spark, which):
 def test_upsert_newest_wins_and_is_idempotent(spark):
     import datetime as dt
 
+    # Made-up table rows and deliveries of one key at different times.
     table = spark.createDataFrame(
         [("a", "b1", "old"), ("a", "b1", "old"), ("c", "b2", "keep")], "hash string, block_hash string, v string"
     )

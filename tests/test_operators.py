@@ -1,4 +1,6 @@
-"""Relational operators on small built tables, with odd rows (nulls, repeats)."""
+"""Relational operators on small built tables, with odd rows (nulls, repeats).
+
+All keys, labels and lines here are made up for the tests."""
 
 from decimal import Decimal
 
