@@ -203,12 +203,13 @@ def approx_heavy_recipients(tx: DataFrame, threshold: float = 0.01) -> DataFrame
     """Recipients of at least ``threshold`` of all transactions.
 
     Counts per recipient are exact (a partial aggregate, so the hottest
-    recipient costs one row per partition); the total is a scalar aggregate
-    over the same counts. Exact counts satisfy any approximation bound.
+    recipient costs one row per partition); the total is a scalar subquery
+    over the same counts, so the plan stays lazy. Exact counts satisfy any
+    approximation bound.
     """
     per = tx.where(has_recipient()).groupBy("to_address").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = per.agg(F.sum("est_rows")).first()[0] or 0
-    return per.where(F.col("est_rows") >= F.lit(threshold * total))
+    total = per.agg(F.sum("est_rows")).scalar()
+    return per.where(F.col("est_rows") >= F.lit(threshold) * total)
 
 
 APPROX_HEAVY_RECIPIENTS_SQL = """
