@@ -3,11 +3,13 @@
 Each iteration is a join of edges with per-node state and a per-node
 aggregate; partial aggregation keeps a hub address (one contract can receive
 a tenth of all transfers) from concentrating rows, and adaptive execution
-splits skewed join partitions. Per-node state is cached between iterations
-and cut from its lineage with a reliable ``checkpoint()`` every few
-iterations, so a lost executor recomputes at most a few iterations. The
-driver only receives one or two numbers per iteration (a change count or a
-residual) to decide convergence.
+splits skewed join partitions. Per-node state is written with a reliable
+``checkpoint()`` after every iteration: a lost executor costs at most one
+iteration, and the logical plan stays one iteration deep (each iteration
+reads the previous state twice, so an uncut plan would double in size every
+iteration and planning would soon dominate). The driver only receives one or
+two numbers per iteration (a change count or a residual) to decide
+convergence.
 """
 
 from __future__ import annotations
@@ -18,17 +20,6 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.joins import sized_broadcast
 from ledgerlens.session import shared_dir
 
-# Each iteration reads the previous state twice, so the logical plan doubles
-# per iteration until a checkpoint cuts it; five iterations bound it at 32x.
-CHECKPOINT_EVERY = 5
-
-
-def _persist(df: DataFrame, iteration: int) -> DataFrame:
-    if iteration % CHECKPOINT_EVERY == 0:
-        return df.checkpoint()
-    return df.cache()
-
-
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000) -> DataFrame:
     """Label every node with the least node id of its undirected component.
 
@@ -45,8 +36,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     adj = adj.checkpoint()
     nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    held = labels
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         cand = adj.join(labels, adj["a"] == labels["node"]).select(
             F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_own")
         )
@@ -56,10 +46,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old"
         )
-        jumped = _persist(jumped, i)
+        jumped = jumped.checkpoint()
         changed = jumped.where(F.col("label") != F.col("_old")).count()
-        held.unpersist()
-        held = jumped
         labels = jumped.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
@@ -94,7 +82,7 @@ def pagerank(
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         contrib = weighted.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy("v").agg(
             F.sum(F.col("rank") * F.col("w")).alias("s")
         )
@@ -105,12 +93,11 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = _persist(new, i)
+        new = new.checkpoint()
         stats = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("dm"),
         ).first()
-        ranks.unpersist()
         ranks = new.drop("_old")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
