@@ -90,3 +90,23 @@ def test_daily_miner_blocks_counts_repeats_once(spark, tmp_path):
     state = str(tmp_path / "state")
     S.start_daily_miner_blocks(stream_table(spark, landing, BLOCKS_SCHEMA, "blocks*.parquet", 1), state)
     assert_same(S.daily_miner_blocks_result(spark, state), root, S.STREAM_DAILY_MINER_BLOCKS_SQL)
+
+
+def test_scam_alerts_raise_once_across_restarts(spark, tmp_path):
+    root = data_dir("sf0.01")
+    tx, scams_df = tables.transactions(spark, root), tables.scams(spark, root)
+    staging, landing = str(tmp_path / "staging"), str(tmp_path / "landing")
+    os.makedirs(landing)
+    _split(spark, tx, staging, 3)
+    files = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    state = str(tmp_path / "state")
+    os.rename(os.path.join(staging, files[0]), os.path.join(landing, files[0]))
+    S.start_scam_alerts(stream_table(spark, landing, TRANSACTIONS_SCHEMA, "transactions*.parquet"), scams_df, state)
+    # The next delivery repeats the first file's rows alongside new ones.
+    import shutil
+
+    shutil.copy(os.path.join(landing, files[0]), os.path.join(landing, "transactions_repeat.parquet"))
+    for f in files[1:]:
+        os.rename(os.path.join(staging, f), os.path.join(landing, f))
+    S.start_scam_alerts(stream_table(spark, landing, TRANSACTIONS_SCHEMA, "transactions*.parquet"), scams_df, state)
+    assert_same(S.scam_alerts_result(spark, state), root, S.STREAM_SCAM_ALERTS_SQL)
