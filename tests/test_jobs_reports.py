@@ -99,3 +99,19 @@ def test_json_lines_results_round_trip_exactly(spark, tmp_path):
     )
     p2 = write_table_result(big, str(tmp_path), "big")
     assert int(read_table_result(spark, p2, big.schema).first().v) == 20000000000000000011
+
+
+def test_monthly_series_report_orders_and_labels(spark):
+    import datetime as dt
+
+    # Made-up monthly means, out of calendar order, one negative.
+    df = spark.createDataFrame(
+        [(dt.date(2016, 1, 1), 46000.4), (dt.date(2015, 8, 1), 1234567.9), (dt.date(2015, 12, 1), -2500.0)],
+        "month date, avg_gas double",
+    )
+    rows = R.monthly_series_report(df, "avg_gas", 1000, truncate=True).orderBy("position").collect()
+    assert [(r.month.isoformat(), r.avg_gas, r.display, r.position) for r in rows] == [
+        ("2015-08-01", 1234567.0, "1,234", 1),
+        ("2015-12-01", -2500.0, "-2", 2),
+        ("2016-01-01", 46000.0, "46", 3),
+    ]
