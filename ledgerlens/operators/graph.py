@@ -20,6 +20,20 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.joins import sized_broadcast
 from ledgerlens.session import shared_dir
 
+def _partitioned_edges(edges: DataFrame, src: str) -> DataFrame:
+    """The edge list checkpointed, then hash-partitioned by source and cached.
+
+    Every iteration joins the edges on their source. A cached relation keeps
+    its partitioning, so only the per-node state is shuffled each iteration,
+    never the (much larger) edge list; a lost cached partition is rebuilt
+    from the checkpoint. Call ``unpersist()`` when the iterations end.
+    """
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = edges.checkpoint().repartition(n, src).cache()
+    edges.count()
+    return edges
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000) -> DataFrame:
     """Label every node with the least node id of its undirected component.
 
@@ -33,7 +47,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     adj = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
-    adj = adj.checkpoint()
+    adj = _partitioned_edges(adj, "a")
     nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_iter):
@@ -50,7 +64,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         changed = jumped.where(F.col("label") != F.col("_old")).count()
         labels = jumped.select("node", "label")
         if changed == 0:
+            adj.unpersist()
             return labels.select("node", F.col("label").alias("component"))
+    adj.unpersist()
     raise RuntimeError(f"components did not converge in {max_iter} rounds")
 
 
@@ -72,7 +88,7 @@ def pagerank(
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     outdeg = e.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
+    weighted = _partitioned_edges(e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w")), "u")
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
     nodes = nodes.join(outdeg, nodes["node"] == outdeg["u"], "left").select(
         "node", F.col("deg").isNull().alias("dangling")
@@ -101,7 +117,9 @@ def pagerank(
         ranks = new.drop("_old")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
+            weighted.unpersist()
             return ranks.select("node", "rank")
+    weighted.unpersist()
     raise RuntimeError(f"PageRank did not reach tolerance {tol} in {max_iter} iterations")
 
 
