@@ -33,11 +33,18 @@ PARTITION = "month_part"
 
 
 class MonthPartitionedTable:
-    def __init__(self, spark: SparkSession, path: str, time_col: str, columns: list[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, time_col: str, columns: list[str], extra: list[tuple[str, str]] = ()
+    ):
+        """``columns`` are the table's columns; ``extra`` are (name, type)
+        bookkeeping columns stored with each row but not returned by
+        :meth:`read` (null for rows copied in by :meth:`initialise`)."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.time_col = time_col
         self.columns = columns
+        self.extra = list(extra)
+        self.stored = columns + [n for n, _ in self.extra]
 
     def _part(self) -> F.Column:
         return F.coalesce(F.date_format(utc_month(self.time_col), "yyyy-MM"), F.lit("none"))
@@ -49,7 +56,9 @@ class MonthPartitionedTable:
             return
         if path_exists(self.spark, self.path):
             raise RuntimeError(f"incomplete copy at {self.path} from an earlier run; inspect and remove it")
-        one = source.select(*self.columns).dropDuplicates(keys).withColumn(PARTITION, self._part())
+        nulls = [F.lit(None).cast(t).alias(n) for n, t in self.extra]
+        one = source.select(*self.columns).dropDuplicates(keys).select(*self.columns, *nulls)
+        one = one.withColumn(PARTITION, self._part())
         one.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -62,7 +71,8 @@ class MonthPartitionedTable:
         merge: Callable[[DataFrame, DataFrame], DataFrame],
         applied: DataFrame | None = None,
     ) -> DataFrame:
-        """Apply ``merge(current_rows, delivered)`` to the touched months only."""
+        """Apply ``merge(current_rows, delivered)`` to the touched months only;
+        ``current_rows`` carry the stored columns, bookkeeping included."""
         shared_dir(self.spark)
         stored = self.spark.read.parquet(self.path)
         touched = delivered.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
@@ -73,8 +83,8 @@ class MonthPartitionedTable:
         months_of_keys = stored.join(touched, cond, "left_semi").select(PARTITION)
         months_of_rows = delivered.select(self._part().alias(PARTITION))
         months = [r[0] for r in months_of_keys.union(months_of_rows).distinct().collect()]
-        current = stored.where(F.col(PARTITION).isin(months)).select(*self.columns)
-        fresh = merge(current, delivered).select(*self.columns).withColumn(PARTITION, self._part()).checkpoint()
+        current = stored.where(F.col(PARTITION).isin(months)).select(*self.stored)
+        fresh = merge(current, delivered).select(*self.stored).withColumn(PARTITION, self._part()).checkpoint()
         (
             fresh.hint("rebalance", PARTITION)
             .write.mode("overwrite")

@@ -135,3 +135,45 @@ def test_delivery_queries_match_sql(spark, run, sql, which):
 
     root = data_dir(which)
     assert_same(run(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_upsert_laws_on_random_deliveries(spark, seed):
+    import datetime as dt
+    import random
+
+    # Made-up keys and deliveries: few keys so that keys repeat across files,
+    # some null block hashes, and table rows that are exact repeats.
+    rnd = random.Random(seed)
+    keys = [(f"h{i}", rnd.choice(["b1", "b2", None])) for i in range(6)]
+    table_rows = [(h, b or "b0", "t") for h, b in keys[:4]] * 2
+    deliveries = []
+    for f in range(4):
+        for line in range(rnd.randint(1, 5)):
+            h, b = rnd.choice(keys)
+            day = dt.datetime(2022, 1, 1 + rnd.randint(0, 2))
+            deliveries.append((h, b, f"v{f}{line}", day, f"f{f}", line + 1))
+    schema = "hash string, block_hash string, v string, delivered_at timestamp, file_name string, line_no long"
+    table = spark.createDataFrame(table_rows, "hash string, block_hash string, v string")
+    cols = ["hash", "block_hash", "v"]
+
+    def merge(base, rows):
+        return D.upsert_keeping_delivery(base, spark.createDataFrame(rows, schema), ["hash", "block_hash"], cols)
+
+    def final(df):
+        return spark_rows(df.select(*cols))
+
+    once = final(merge(table, deliveries))
+    assert once == spark_rows(D.upsert(table, spark.createDataFrame(deliveries, schema), ["hash", "block_hash"], cols))
+    assert final(merge(merge(table, deliveries), deliveries)) == once
+    by_file = {}
+    for r in deliveries:
+        by_file.setdefault(r[4], []).append(r)
+    files = sorted(by_file)
+    forward, backward = table, table
+    for f in files:
+        forward = merge(forward, by_file[f])
+    for f in reversed(files):
+        backward = merge(backward, by_file[f])
+    assert final(forward) == final(backward) == once
+    assert len({(r[0], r[1]) for r in once}) == len(once)
