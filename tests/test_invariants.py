@@ -57,3 +57,25 @@ def test_shares_sum_to_one(spark):
     assert all(abs(r.t - 1.0) < 1e-9 for r in shares if r.t is not None)
     fee = activity.fee_market_adoption(tx).groupBy("month").agg(F.sum("share").alias("t")).collect()
     assert all(abs(r.t - 1.0) < 1e-9 for r in fee)
+
+
+def test_normalised_income_ignores_case_and_padding_in_scam_list(spark):
+    tx, _, s = _inputs(spark)
+    shouted = s.select(
+        "id", "name", "url", "coin",
+        F.concat(F.lit("  "), F.upper("category"), F.lit(" ")).alias("category"),
+        "subcategory",
+        F.concat(F.upper("address"), F.lit("\t")).alias("address"),
+        "status",
+    )
+    assert spark_rows(scams.normalised_scam_category_income(tx, shouted)) == spark_rows(
+        scams.normalised_scam_category_income(tx, s)
+    )
+
+
+def test_new_senders_add_up_to_distinct_senders(spark):
+    from ledgerlens.plans import senders
+
+    tx, _, _ = _inputs(spark)
+    total = senders.new_senders_per_month(tx).agg(F.sum("n_new_senders")).first()[0]
+    assert total == tx.where(F.col("block_timestamp").isNotNull()).select("from_address").distinct().count()
