@@ -12,7 +12,7 @@ from ledgerlens.plans import jobs as J
 from ledgerlens.plans import reports as R
 from ledgerlens.plans import scams as S
 from ledgerlens.sources import tables
-from tests.conftest import assert_same, data_dir, spark_rows, sql_rows
+from tests.conftest import assert_same, data_dir, duck, spark_rows, sql_rows
 
 CASES = [
     (J.run_time_analysis_job, A.MONTHLY_COUNT_AND_MEAN_SQL),
@@ -115,3 +115,41 @@ def test_monthly_series_report_orders_and_labels(spark):
         ("2015-12-01", -2500.0, "-2", 2),
         ("2016-01-01", 46000.0, "46", 3),
     ]
+
+
+def test_all_nine_bodies_hold_their_source_rows(spark, tmp_path):
+    from ledgerlens.plans import contracts as C
+    from ledgerlens.plans import miners as M
+
+    root = data_dir("sf0.01")
+    t = {n: tables.read_table(spark, root, n) for n in ("transactions", "contracts", "blocks", "scams")}
+    out = {r.name: json.loads(r.body) for r in J.legacy_result_export(
+        spark, t["transactions"], t["contracts"], t["blocks"], t["scams"], folder=str(tmp_path / "run")).collect()}
+
+    def label(m):
+        return m.strftime("%m-%y")
+
+    def close(a, b):
+        return abs(a - b) <= 1e-9 * max(1.0, abs(b))
+
+    monthly = {
+        "numtransactions": A.MONTHLY_TRANSACTION_COUNT_SQL,
+        "averagetransactions": A.MONTHLY_AVERAGE_VALUE_SQL,
+        "gasprice": A.MONTHLY_AVERAGE_GAS_PRICE_SQL,
+        "gasused": C.MONTHLY_CONTRACT_GAS_SQL,
+    }
+    for name, sql in monthly.items():
+        want = sorted(duck(root).execute(sql).fetchall())[:1000]
+        got = out[name]
+        assert [g[0] for g in got] == [label(m) for m, _ in want]
+        assert all(close(g[1], w[1]) for g, w in zip(got, want))
+    ranked = {
+        "top10contracts": C.TOP_CONTRACTS_BY_VALUE_SQL,
+        "activeminers": M.TOP_MINERS_BY_SIZE_SQL,
+    }
+    for name, sql in ranked.items():
+        assert out[name] == [list(r) for r in duck(root).execute(sql).fetchall()]
+    first = duck(root).execute(C.TOP_CONTRACTS_FIRST_TRANSACTION_SQL).fetchall()
+    assert out["top10gasused"] == [[a, int(v), int(g), label(m)] for a, v, g, m in first]
+    over = sorted(sql_rows(root, S.MONTHLY_SCAM_VALUE_SQL))[:1000]
+    assert out["scamsovertime"] == [[f"{label(m)}:{c}", v] for m, c, v in over]
