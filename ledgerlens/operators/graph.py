@@ -133,7 +133,7 @@ def reach_within(edges: DataFrame, seeds: DataFrame, max_hops: int, src: str = "
     least seed per reached node and drops nodes already visited.
     """
     shared_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct().checkpoint()
+    e = _partitioned_edges(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct(), "u")
     frontier = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest_seed")).distinct().checkpoint()
     visited = frontier
     for h in range(1, max_hops + 1):
@@ -144,4 +144,5 @@ def reach_within(edges: DataFrame, seeds: DataFrame, max_hops: int, src: str = "
         ).checkpoint()
         visited = visited.unionByName(new)
         frontier = new
+    e.unpersist()
     return visited
