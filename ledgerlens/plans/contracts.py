@@ -18,7 +18,7 @@ from ledgerlens.functions import has_calendar_time, is_amount, sql_amount, sql_u
 from ledgerlens.operators.aggregates import exact_mean, first_row_by, top_k
 from ledgerlens.operators.joins import restrict_to
 from ledgerlens.operators.relational import filter_members, join_with_repeats
-from ledgerlens.plans.prepared import gassed, timed, valued
+from ledgerlens.plans.prepared import gassed, parsed_amount, timed, valued
 from ledgerlens.sources import tables
 
 _V = sql_amount("value")
@@ -34,17 +34,15 @@ def _by_value_then(col: str):
 
 # --- value received ------------------------------------------------------------
 
-def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10, amounts: str = "exact") -> DataFrame:
     """The ``k`` listed contracts that received the largest exact total value.
 
     "Popular" means value received. Valid value required; the timestamp may be
-    null. Ties break by address ascending.
+    null. Ties break by address ascending. ``amounts="double"`` ranks by
+    floating-point totals that also count fractional and exponent values.
     """
-    per_address = (
-        valued(tx, "to_address", need_time=False)
-        .groupBy("to_address")
-        .agg(F.sum("v").alias("total_value"))
-    )
+    rows, v = parsed_amount(tx, "value", "v", amounts)
+    per_address = rows.select("to_address", v).groupBy("to_address").agg(F.sum("v").alias("total_value"))
     listed = restrict_to(per_address, "to_address", contracts, "address")
     return top_k(listed.select(F.col("to_address").alias("address"), "total_value"), k, _by_value_then("address"))
 

@@ -11,22 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import AMOUNT_TYPE, is_amount, sql_amount, sql_utc_month, utc_month, valid_amount
+from ledgerlens.functions import AMOUNT_TYPE, sql_amount, sql_utc_month, utc_month
 from ledgerlens.operators.aggregates import share_within, top_k
-from ledgerlens.plans.prepared import distinct_blocks
+from ledgerlens.plans.prepared import distinct_blocks, parsed_amount
 from ledgerlens.sources import tables
 
 _S = sql_amount("size")
 _BM = sql_utc_month("timestamp")
 
 
-def top_miners_by_size(blocks: DataFrame, k: int = 10) -> DataFrame:
+def top_miners_by_size(blocks: DataFrame, k: int = 10, amounts: str = "exact") -> DataFrame:
     """The ``k`` miners whose valid block sizes add up to the most; every row
     counts, repeats and orphaned blocks included. "Active" means summed size,
-    not block count. Ties by miner ascending."""
-    per = blocks.where(is_amount("size")).select("miner", valid_amount("size").alias("s")).groupBy("miner").agg(
-        F.sum("s").alias("total_size")
-    )
+    not block count. Ties by miner ascending. ``amounts="double"`` sums
+    floating-point sizes, also counting fractional and exponent values."""
+    rows, s = parsed_amount(blocks, "size", "s", amounts)
+    per = rows.select("miner", s).groupBy("miner").agg(F.sum("s").alias("total_size"))
     return top_k(per, k, [F.desc("total_size"), F.asc("miner")])
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import has_calendar_time, is_amount, utc_day, utc_month, valid_amount
+from ledgerlens.functions import float_amount, has_calendar_time, is_amount, utc_day, utc_month, valid_amount
 
 
 def valued(tx: DataFrame, *extra: str, need_time: bool = True) -> DataFrame:
@@ -27,6 +27,20 @@ def valued(tx: DataFrame, *extra: str, need_time: bool = True) -> DataFrame:
     return rows.select(*cols)
 
 
+def parsed_amount(df: DataFrame, col: str, alias: str, amounts: str = "exact"):
+    """``(rows, column)``: the rows whose ``col`` parses and the parsed value.
+
+    ``"exact"`` applies the valid-amount rule and yields ``decimal(38,0)``;
+    ``"double"`` also accepts fractions and exponents and yields a double,
+    for rankings where approximate totals are acceptable.
+    """
+    if amounts == "exact":
+        return df.where(is_amount(col)), valid_amount(col).alias(alias)
+    if amounts == "double":
+        return df.where(float_amount(col).isNotNull()), float_amount(col).alias(alias)
+    raise ValueError(f"amounts must be 'exact' or 'double', not {amounts!r}")
+
+
 def gassed(tx: DataFrame, *extra: str) -> DataFrame:
     """Transactions whose gas and gas_price are valid amounts and that have a
     timestamp; ``g`` and ``gp`` are the parsed amounts, ``month`` the UTC month."""

@@ -31,6 +31,7 @@ from ledgerlens.functions import (
 from ledgerlens.operators.aggregates import share_within, top_k
 from ledgerlens.operators.joins import fits_broadcast, sized_broadcast
 from ledgerlens.operators.relational import attach_labels, pivot_by, sort_by_month
+from ledgerlens.plans.prepared import parsed_amount
 from ledgerlens.sources import tables
 
 _V = sql_amount("value")
@@ -50,9 +51,11 @@ def paying(
     return tx.join(keys, tx[key] == keys["_scam_address"], "left_semi")
 
 
-def _valued_payments(tx: DataFrame, scams: DataFrame, need_time: bool, *extra: str, small: bool | None = None) -> DataFrame:
-    rows = paying(tx, scams, small=small).where(is_amount("value"))
-    cols = ["to_address", *extra, valid_amount("value").alias("v")]
+def _valued_payments(
+    tx: DataFrame, scams: DataFrame, need_time: bool, *extra: str, small: bool | None = None, amounts: str = "exact"
+) -> DataFrame:
+    rows, v = parsed_amount(paying(tx, scams, small=small), "value", "v", amounts)
+    cols = ["to_address", *extra, v]
     if need_time:
         rows = rows.where(has_calendar_time("block_timestamp"))
         cols.append(utc_month("block_timestamp").alias("month"))
@@ -61,12 +64,13 @@ def _valued_payments(tx: DataFrame, scams: DataFrame, need_time: bool, *extra: s
 
 # --- the scam job's two results ------------------------------------------------------
 
-def top_scams_by_value(tx: DataFrame, scams: DataFrame, k: int = 10) -> DataFrame:
+def top_scams_by_value(tx: DataFrame, scams: DataFrame, k: int = 10, amounts: str = "exact") -> DataFrame:
     """The ``k`` (id, category) scams that received most value over all their
     listed addresses. Every listing row is credited in full (rows are not
-    de-duplicated). Ties by scam_id then category, as text."""
+    de-duplicated). Ties by scam_id then category, as text.
+    ``amounts="double"`` ranks by floating-point totals."""
     small = fits_broadcast(scams)
-    per = _valued_payments(tx, scams, False, small=small).groupBy("to_address").agg(F.sum("v").alias("tv"))
+    per = _valued_payments(tx, scams, False, small=small, amounts=amounts).groupBy("to_address").agg(F.sum("v").alias("tv"))
     pairs = attach_labels(per, scams.select("address", "id", "category"), "to_address", "address", small)
     totals = pairs.groupBy(F.col("id").alias("scam_id"), "category").agg(F.sum("tv").alias("total_value"))
     return top_k(totals, k, [F.desc("total_value"), F.asc("scam_id"), F.asc("category")])

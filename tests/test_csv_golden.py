@@ -144,3 +144,20 @@ def test_divergent_rows(spark, tmp_path):
     first = contracts.top_contracts_first_transaction(tx, c).collect()
     assert [(r.address, int(r.value)) for r in first] == [("0xa", 3)]
     assert s.count() == 1
+
+
+def test_double_amount_mode_counts_fractions(spark, tmp_path):
+    # Made-up rows: a fractional and an exponent value the exact rule rejects.
+    (tmp_path / "t.csv").write_text(
+        "t1,,,,,,0xa,1.5,21000,50,,1438905600,,,\nt2,,,,,,0xa,1e3,21000,50,,1438905600,,,\nt3,,,,,,0xa,2,21000,50,,1438905600,,,\n"
+    )
+    (tmp_path / "c.csv").write_text("0xa\n")
+    (tmp_path / "s.csv").write_text("7,,,,Phishing,,0xa\n")
+    tx = csv_exports.read_transactions_csv(spark, str(tmp_path / "t.csv"))
+    c = csv_exports.read_contracts_csv(spark, str(tmp_path / "c.csv"))
+    s = csv_exports.read_scams_csv(spark, str(tmp_path / "s.csv"))
+    assert [float(r.total_value) for r in contracts.top_contracts_by_value(tx, c).collect()] == [2.0]
+    assert [r.total_value for r in contracts.top_contracts_by_value(tx, c, amounts="double").collect()] == [1003.5]
+    assert [r.total_value for r in scams.top_scams_by_value(tx, s, amounts="double").collect()] == [1003.5]
+    blocks = spark.createDataFrame([("m1", "1.5"), ("m1", "2"), ("m2", "oops")], "miner string, size string")
+    assert [(r.miner, r.total_size) for r in miners.top_miners_by_size(blocks, amounts="double").collect()] == [("m1", 3.5)]
