@@ -153,3 +153,38 @@ def test_all_nine_bodies_hold_their_source_rows(spark, tmp_path):
     assert out["top10gasused"] == [[a, int(v), int(g), label(m)] for a, v, g, m in first]
     over = sorted(sql_rows(root, S.MONTHLY_SCAM_VALUE_SQL))[:1000]
     assert out["scamsovertime"] == [[f"{label(m)}:{c}", v] for m, c, v in over]
+
+
+def test_reloaded_charts_hold_their_source_rows(spark, tmp_path):
+    import math
+
+    from ledgerlens.plans import contracts as C
+
+    root = data_dir("sf0.01")
+    t = {n: tables.read_table(spark, root, n) for n in ("transactions", "contracts", "blocks", "scams")}
+    folder = str(tmp_path / "run")
+    J.legacy_result_export(spark, t["transactions"], t["contracts"], t["blocks"], t["scams"], folder=folder)
+    charts = J.chart_tables(spark, folder).collect()
+
+    def chart(name):
+        return sorted((r for r in charts if r.chart == name), key=lambda r: r.position)
+
+    sources = {
+        "numtransactions": A.MONTHLY_TRANSACTION_COUNT_SQL,
+        "averagetransactions": A.MONTHLY_AVERAGE_VALUE_SQL,
+        "gasprice": A.MONTHLY_AVERAGE_GAS_PRICE_SQL,
+        "gasused": C.MONTHLY_CONTRACT_GAS_SQL,
+    }
+    for name, sql in sources.items():
+        want = sorted(duck(root).execute(sql).fetchall())
+        got = chart(name)
+        assert [r.month for r in got] == [m for m, _ in want]
+        for r, (_, v) in zip(got, want):
+            expected = float(math.trunc(v)) if name == "gasused" else float(v)
+            assert abs(r.metric - expected) <= 1e-9 * max(1.0, abs(expected))
+            assert r.display == f"{int(expected / J.CHART_UNITS[name]):,}"
+    over = sorted(duck(root).execute(S.MONTHLY_SCAM_VALUE_SQL).fetchall())
+    assert [(r.month, r.category, r.metric) for r in chart("scamsovertime")] == [(m, c, float(v)) for m, c, v in over]
+    first = duck(root).execute(C.TOP_CONTRACTS_FIRST_TRANSACTION_SQL).fetchall()
+    by_month = sorted(first, key=lambda r: (r[3], r[0]))
+    assert [(r.address, r.month) for r in chart("top10gasused")] == [(a, m) for a, _, _, m in by_month]
