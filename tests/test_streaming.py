@@ -110,3 +110,19 @@ def test_scam_alerts_raise_once_across_restarts(spark, tmp_path):
         os.rename(os.path.join(staging, f), os.path.join(landing, f))
     S.start_scam_alerts(stream_table(spark, landing, TRANSACTIONS_SCHEMA, "transactions*.parquet"), scams_df, state)
     assert_same(S.scam_alerts_result(spark, state), root, S.STREAM_SCAM_ALERTS_SQL)
+
+
+def test_hourly_gas_price_restart_neither_loses_nor_recounts(spark, tmp_path):
+    root = data_dir("sf0.01")
+    tx = tables.transactions(spark, root)
+    staging, landing = str(tmp_path / "staging"), str(tmp_path / "landing")
+    os.makedirs(landing)
+    _split(spark, tx, staging, 3)
+    state = str(tmp_path / "state")
+    files = sorted(f for f in os.listdir(staging) if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        os.rename(os.path.join(staging, f), os.path.join(landing, f))
+        # A restart after every arriving file, and one with nothing new.
+        for _ in range(1 if i < len(files) - 1 else 2):
+            S.start_hourly_gas_price(stream_table(spark, landing, TRANSACTIONS_SCHEMA, "transactions*.parquet"), state)
+    assert_same(S.hourly_gas_price_result(spark, state), root, S.STREAM_HOURLY_GAS_PRICE_SQL)
