@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions import has_calendar_time, is_amount, utc_day, utc_hour_start, utc_month, valid_amount
 from ledgerlens.operators.aggregates import exact_mean
 from ledgerlens.operators.joins import sized_broadcast
-from ledgerlens.plans.deliveries import TRANSACTION_FILE_PREFIX, TRANSACTION_KEYS, delivered_transactions, quarantine_bad_lines, upsert
+from ledgerlens.plans.deliveries import TRANSACTION_KEYS, delivered_transactions, quarantine_bad_lines, upsert
 from ledgerlens.schemas import BLOCKS_SCHEMA, TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA, names
 from ledgerlens.session import results_root
 from ledgerlens.sources import tables
@@ -170,10 +170,10 @@ def start_delivery_ingest(line_stream: DataFrame, state_path: str, available_now
     quarantine = BatchLog(f"{state_path}/quarantine")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tx_lines = batch.where(F.col("file_name").startswith(TRANSACTION_FILE_PREFIX)).cache()
-        deliveries.write(delivered_transactions(tx_lines), batch_id)
-        quarantine.write(quarantine_bad_lines(tx_lines), batch_id)
-        tx_lines.unpersist()
+        lines = batch.cache()
+        deliveries.write(delivered_transactions(lines), batch_id)
+        quarantine.write(quarantine_bad_lines(lines), batch_id)
+        lines.unpersist()
 
     w = line_stream.writeStream.option("checkpointLocation", f"{state_path}/checkpoint").foreachBatch(apply)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -74,7 +74,7 @@ def test_delivery_ingest_equals_batch_merge(spark, tmp_path):
     got = S.delivery_ingest_result(spark, tx, state)
     assert spark_rows(got) == spark_rows(D.merge_transaction_deliveries(tx, lines))
     rejected = S.delivery_ingest_quarantine(spark, state)
-    want = D.quarantine_bad_lines(lines.where(F.col("file_name").startswith("transactions_")))
+    want = D.quarantine_bad_lines(lines)
     assert spark_rows(rejected) == spark_rows(want)
 
 
