@@ -34,8 +34,8 @@ def mix64(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODE = mix64(np.arange(1, 257, dtype=np.uint64))
-_FOLDED_CODE = _BYTE_CODE.copy()
-_FOLDED_CODE[65:91] = _BYTE_CODE[97:123]
+FOLDED_CODE = _BYTE_CODE.copy()
+FOLDED_CODE[65:91] = _BYTE_CODE[97:123]
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(WHITE)] = False
 _WORD_WEIGHT = mix64(np.arange(1000, 1064, dtype=np.uint64)) | np.uint64(1)
@@ -106,7 +106,7 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     stops = ~inside[1:]
     stops[bounds[1:][bounds[1:] > 0] - 1] = True
     ends = np.flatnonzero(stops & inside[:-1]) + 1
-    prefix = prefix_hashes(data, _FOLDED_CODE)
+    prefix = prefix_hashes(data, FOLDED_CODE)
     return np.stack([starts, ends], axis=1), span_hashes(prefix, starts, ends), np.searchsorted(starts, bounds)
 
 
