@@ -34,8 +34,8 @@ MIN_VARIETY = 0.3
 # Share of a template's tokens that must be constants.
 MIN_CONSTANT = 0.6
 
-# The leaf of a line: its number of tokens and the first of them.
-_LEAF = f"transform(array(split(trim(line), '[ \\\\t\\\\r]+')), t -> xxhash64(size(t), slice(t, 1, {LEADING_TOKENS})))[0]"
+# The leaf of a line: its number of spaces and its first tokens.
+_LEAF = f"xxhash64(octet_length(line) - octet_length(replace(line, ' ', '')), substring_index(line, ' ', {LEADING_TOKENS}))"
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
 
     Tokens with a digit are variable fields from the start (``<*>``).
     """
-    lines = F.split(F.regexp_replace("text", r"\S*\d\S*", "<*>"), "\n")
+    masked = F.regexp_replace("text", r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
+    lines = F.transform(F.split(F.when(F.col("text").rlike(r"\d"), masked).otherwise(F.col("text")), "\n"), F.trim)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         "doc_id", F.xxhash64("text").alias("version"), lines.alias("lines")
     )
@@ -52,7 +53,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     )
     around = F.xxhash64(F.get("leaves", F.col("line_no") - 1), F.get("leaves", F.col("line_no") + 1))
     return placed.select(
-        "doc_id", "version", "line_no", F.get("leaves", "line_no").alias("leaf"), around.alias("around"), F.trim("line").alias("line")
+        "doc_id", "version", "line_no", F.get("leaves", "line_no").alias("leaf"), around.alias("around"), "line"
     )
 
 
@@ -65,7 +66,7 @@ def _surroundings(lines: DataFrame, *keys: str) -> DataFrame:
 def _templates(lines: DataFrame) -> DataFrame:
     """The template of every distinct line (``leaf, body, template``), if constant enough."""
     distinct = lines.groupBy("leaf", "body").agg(F.first("line").alias("line"), F.approx_count_distinct("around").alias("places"))
-    tokens = distinct.select("leaf", "body", "places", F.posexplode(F.split("line", r"[ \t\r]+")).alias("at", "token"))
+    tokens = distinct.select("leaf", "body", "places", F.posexplode(F.split("line", " ")).alias("at", "token"))
     constants = (
         tokens.where(F.col("token") != "<*>")
         .groupBy("leaf", "at", "token")
