@@ -25,8 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Entries of a task's word caches; a full cache starts afresh, so memory stays
-# bounded however many distinct words the texts hold.
+# Entries of a generation of a task's word caches; memory stays bounded however
+# many distinct words the texts hold.
 CACHED_WORDS = 200_000
 _END = "\0"
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
@@ -39,6 +39,18 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
 
 
+class Recent(dict):
+    """A cache of two generations: a full one becomes the older and drops its predecessor."""
+
+    older: dict = {}
+
+    def keep(self, key: str, ids: tuple[int, ...]) -> None:
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[key] = ids
+
+
 class Vocabulary:
     """Tokens and merges of one tokenizer file with word-end marks."""
 
@@ -68,8 +80,7 @@ class Vocabulary:
                 self.entries.add_word(text, (len(text), i))
         self.entries.make_automaton()
         self.neighbours = lru_cache(1 << 17)(self.compatible)
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.chunks: dict[str, tuple[int, ...]] = {}
+        self.words, self.chunks = Recent(), Recent()
 
     def compatible(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether no merge joins two adjacent tokens across their border.
@@ -92,34 +103,37 @@ class Vocabulary:
 
     def encode_word(self, word: str) -> tuple[int, ...]:
         """Ids of one pre-split word, from the unique last token of each prefix."""
-        text = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters) + _END
-        last: list[tuple[int, int] | None] = [None] * (len(text) + 1)
+        if not word.isascii() or not word.isalnum():
+            word = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.letters)
+        text = word + _END
+        starts, tokens = [0] * (len(text) + 1), [-1] * (len(text) + 1)
         for end, (size, token) in self.entries.iter(text):
             end += 1
-            start = end - size
-            if last[end] is None and (start == 0 or (last[start] and self.neighbours(last[start][1], token))):
-                last[end] = start, token
+            if tokens[end] < 0:
+                start = end - size
+                if not start or (tokens[start] >= 0 and self.neighbours(tokens[start], token)):
+                    starts[end], tokens[end] = start, token
         ids, end = [], len(text)
         while end:
-            end, token = last[end]
-            ids.append(token)
+            ids.append(tokens[end])
+            end = starts[end]
         return tuple(reversed(ids))
 
     def encode_chunk(self, chunk: str) -> tuple[int, ...]:
-        """Ids of one run of text without white space."""
-        lower = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
-        ids: tuple[int, ...] = ()
-        for word in self.split.findall(lower):
-            known = self.words.get(word)
-            if known is None:
-                if len(self.words) >= CACHED_WORDS:
-                    self.words.clear()
-                known = self.words[word] = self.encode_word(word)
-            ids += known
-        if len(self.chunks) >= CACHED_WORDS:
-            self.chunks.clear()
-        self.chunks[chunk] = ids
-        return ids
+        """Ids of one run of text without white space, kept for its next use."""
+        known = self.chunks.older.get(chunk)
+        if known is None:
+            if chunk.isascii():
+                lower = chunk.lower()
+            else:
+                lower = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
+            known = ()
+            for word in self.split.findall(lower):
+                ids = self.words.get(word) or self.words.older.get(word) or self.encode_word(word)
+                self.words.keep(word, ids)
+                known += ids
+        self.chunks.keep(chunk, known)
+        return known
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text; the strings of special tokens become those tokens."""
