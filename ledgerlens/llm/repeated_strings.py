@@ -35,6 +35,9 @@ from ledgerlens.session import shared_dir
 LENGTH = 200
 GRAM = 32
 
+# Bits that hold a gram's position while the least hash of a window is sought.
+_POSITION = np.uint64((1 << 28) - 1)
+
 SEGMENT = "place long, least long, content long, start int, size int, looped boolean"
 
 
@@ -56,6 +59,22 @@ def suffix_array(text: bytes) -> list[int]:
     high = n
     while high:
         low = group[order[high - 1]]
+        if high - low == 1:
+            p = order[low] - 1
+            while p >= 0 and group[p] >= low:
+                p = smaller[p]
+            smaller[order[low]] = p
+            high = low
+            if p >= 0:
+                g = group[p]
+                last = g + size[g] - 1
+                if last > g:
+                    size[g] -= 1
+                    other, at = order[last], slot[p]
+                    order[at], order[last] = other, p
+                    slot[other], slot[p] = at, last
+                    group[p], size[last] = last, 1
+            continue
         # The nearest earlier suffix of a lower group, over those known to be higher.
         times: dict[int, int] = {}
         for i in sorted(order[low:high]) if high - low > 1 else order[low:high]:
@@ -114,14 +133,6 @@ def _least(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(hashes[: len(hashes) - rest], hashes[rest:]) if rest else hashes
 
 
-def _holds_twice(values: np.ndarray, first: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Whether each range ``first:end`` of ``values`` holds its wanted value more than once."""
-    sizes = end - first
-    begins = np.cumsum(sizes) - sizes
-    at = np.arange(int(sizes.sum())) + np.repeat(first - begins, sizes)
-    return np.add.reduceat(values[at] == np.repeat(wanted, sizes), begins, dtype=np.int64) > 1
-
-
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [field.split()[0] for field in SEGMENT.split(", ")]
     for batch in batches:
@@ -130,17 +141,21 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(data) < LENGTH:
                 continue
             prefix = prefix_hashes(data)
-            at = np.arange(len(data) - GRAM + 1)
-            grams = span_hashes(prefix, at, at + GRAM)
-            least = _least(grams, LENGTH - GRAM + 1)
-            text = np.searchsorted(bounds, np.arange(len(least)), side="right") - 1
-            inside = np.arange(len(least)) + LENGTH <= bounds[text + 1]
+            at = np.arange(len(data) - GRAM + 1, dtype=np.uint64)
+            grams = span_hashes(prefix, np.arange(len(at)), np.arange(GRAM, len(data) + 1))
+            # Where each window's least gram stands, by its first and by its last occurrence.
+            ranked = grams & ~_POSITION
+            leftmost = (_least(ranked | at, LENGTH - GRAM + 1) & _POSITION).astype(np.int64)
+            rightmost = _POSITION - (_least(ranked | (_POSITION - at), LENGTH - GRAM + 1) & _POSITION)
+            least = grams[leftmost]
+            text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[: len(least)]
+            inside = np.arange(LENGTH, len(data) + 1) <= np.repeat(bounds[1:], np.diff(bounds))[: len(least)]
             change = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
             first = np.concatenate([[0], np.flatnonzero(change) + 1])
             last = np.concatenate([first[1:], [len(least)]]) - 1
             first, last = first[inside[first]], last[inside[first]]
             end = last + LENGTH
-            looped = _holds_twice(grams, first, end - GRAM + 1, least[first]) if len(first) else first > 0
+            looped = leftmost[first] != rightmost[last].astype(np.int64)
             columns = [
                 places[row + text[first]],
                 least[first].view(np.int64),
