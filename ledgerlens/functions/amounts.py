@@ -20,7 +20,8 @@ from ledgerlens.functions.columns import as_column
 AMOUNT_TYPE = "decimal(38,0)"
 
 # Optional sign and 1 to 38 decimal digits, matched against the trimmed text.
-AMOUNT_PATTERN = r"^[+-]?[0-9]{1,38}$"
+# \z is the very end; $ would also match before a final line break.
+AMOUNT_PATTERN = r"^[+-]?[0-9]{1,38}\z"
 
 # The same rule in DuckDB dialect, used by the SQL cross-checks of the queries.
 SQL_AMOUNT_PATTERN = "[+-]?[0-9]{1,38}"
@@ -44,7 +45,7 @@ def amount(text) -> Column:
 
 # A finite decimal number with optional fraction and exponent, as the
 # floating-point ranking paths of the original jobs accept it.
-FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def float_amount(text) -> Column:
@@ -89,9 +90,9 @@ def strict_integer(text) -> Column:
     lines, where 18 digits always fit in 64 bits.
     """
     c = as_column(text)
-    return F.when(c.rlike(r"^-?[0-9]{1,18}$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^-?[0-9]{1,18}\z"), c.try_cast("bigint"))
 
 
 def is_strict_integer(text) -> Column:
     c = as_column(text)
-    return F.coalesce(c.rlike(r"^-?[0-9]{1,18}$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^-?[0-9]{1,18}\z"), F.lit(False))

@@ -349,20 +349,17 @@ def run_monthly_gas_price_trend(spark: SparkSession, root: str) -> DataFrame:
     return monthly_gas_price_trend(tables.transactions(spark, root))
 
 
-def gas_price_forecast(tx: DataFrame, history_months: int = 12) -> DataFrame:
+def gas_price_forecast(tx: DataFrame) -> DataFrame:
     """Forecast next month's mean gas price from the monthly history.
 
-    Fits the exponential trend to the last ``history_months`` months that have
-    a positive mean and extrapolates one month past the latest of them. The
-    fit uses the same ``regr_*`` aggregates as the trend report.
+    Fits the exponential trend to every month that has a positive mean and
+    extrapolates one month past the latest of them. The fit uses the same
+    ``regr_*`` aggregates as the trend report.
     """
     means = monthly_average_gas_price(tx).where(F.col("avg_gas_price") > 0).select(
         "month", "avg_gas_price", month_index("month", TREND_ORIGIN).alias("x")
     )
-    recent = means.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("month")))).where(
-        F.col("_r") <= history_months
-    )
-    fit = recent.agg(
+    fit = means.agg(
         F.regr_intercept(F.log("avg_gas_price"), F.col("x").cast("double")).alias("a"),
         F.regr_slope(F.log("avg_gas_price"), F.col("x").cast("double")).alias("b"),
         F.max("month").alias("last_month"),
@@ -389,10 +386,11 @@ def run_gas_price_forecast(spark: SparkSession, root: str) -> DataFrame:
 # --- sampling and validation -------------------------------------------------
 
 def sampled_transactions(tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; rows are
-    copied unchanged. Bernoulli sampling runs inside the scan, per partition,
-    with no shuffle; the same seed and input give the same sample."""
-    return tx.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """About ``fraction`` of the transactions, chosen by a seeded hash of their
+    keys; rows are copied unchanged. The same seed and rows give the same sample
+    however the table is split into files. One pass, no shuffle."""
+    part = F.pmod(F.xxhash64("hash", "block_hash", F.lit(seed)), F.lit(1_000_000))
+    return tx.where(part < int(fraction * 1_000_000))
 
 
 def run_sampled_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +446,7 @@ def run_validation_summary(spark: SparkSession, root: str) -> DataFrame:
 GAS_PRICE_FORECAST_SQL = f"""
 WITH m AS ({MONTHLY_AVERAGE_GAS_PRICE_SQL}),
 p AS (SELECT month, avg_gas_price, CAST((year(month) - 2015) * 12 + month(month) - 8 AS DOUBLE) AS x
-      FROM m WHERE avg_gas_price > 0 ORDER BY month DESC LIMIT 12),
+      FROM m WHERE avg_gas_price > 0),
 f AS (SELECT regr_intercept(ln(avg_gas_price), x) AS a, regr_slope(ln(avg_gas_price), x) AS b,
              max(month) AS last_month, arg_max(avg_gas_price, month) AS last_avg_gas_price,
              max(x) AS last_x, count(*) AS n_months FROM p)

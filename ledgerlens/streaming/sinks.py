@@ -3,24 +3,24 @@
 ``stream_table`` reads a folder of Parquet files as a stream; new files
 dropped into the folder are picked up by the next micro-batch.
 
-``BatchLog`` is a ``foreachBatch`` sink that writes each micro-batch once to
-its own sub-folder ``batch_id=<n>``. If a batch is replayed after a failure
-(Structured Streaming re-runs the last uncommitted batch with the same id and
-the same data), a folder that was already completely written is kept and the
-replay writes nothing, so the log holds every batch exactly once. Nothing is
-ever deleted; a folder left incomplete by a crash during the file commit is
-reported instead of being removed. Keyed results are read as the latest row
-per key across batches.
+``BatchLog`` is a ``foreachBatch`` sink that logs every micro-batch once. Each
+attempt writes to a new folder and is entered in the log by a marker file when it
+is complete. If a batch is replayed after a failure (Structured Streaming re-runs
+the last uncommitted batch with the same id and the same data), a batch that has
+its marker is kept and the replay writes nothing; what a crashed attempt left
+behind has no marker and is never read. Nothing is ever deleted. Keyed results
+are read as the latest row per key across batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlens.session import path_exists
+from ledgerlens.session import create_marker, list_names
 
 
 def stream_table(
@@ -30,35 +30,36 @@ def stream_table(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files under ``folder`` (matching ``pattern``) as a stream."""
+    """Parquet tables under ``folder`` (matching ``pattern``) as a stream.
+
+    A match may be one file or, as Spark writes tables, a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}" if pattern else folder)
 
 
 class BatchLog:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
+        self.markers = f"{self.path}/_complete"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/batch_id={batch_id:012d}"
         spark = df.sparkSession
-        if path_exists(spark, f"{folder}/_SUCCESS"):
+        if any(name.startswith(f"{batch_id:012d}.") for name in list_names(spark, self.markers)):
             return
-        if path_exists(spark, folder):
-            raise RuntimeError(f"incomplete output of an earlier attempt at {folder}; inspect and remove it")
-        df.write.mode("errorifexists").parquet(folder)
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id:012d}/attempt={attempt}")
+        create_marker(spark, f"{self.markers}/{batch_id:012d}.{attempt}")
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """Every logged row with its ``batch_id``; empty before the first batch."""
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
-            empty = spark.createDataFrame([], schema)
-            return empty.withColumn("batch_id", F.lit(0).cast("bigint"))
+        complete = [(name.partition(".")[2],) for name in list_names(spark, self.markers)]
+        if not complete:
+            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("bigint"))
+        attempts = F.broadcast(spark.createDataFrame(complete, "attempt string"))
+        return spark.read.parquet(self.path).join(attempts, "attempt", "left_semi").drop("attempt")
 
     def latest(self, spark: SparkSession, schema: StructType | str, keys: list[str]) -> DataFrame:
         """The row of each key from the latest batch that updated it."""

@@ -71,7 +71,7 @@ def test_gas_price_forecast_matches_numpy_fit(spark):
 
     root = data_dir("sf0.01")
     means = sorted(sql_rows(root, A.MONTHLY_AVERAGE_GAS_PRICE_SQL))
-    pts = [(m, v) for m, v in means if v > 0][-12:]
+    pts = [(m, v) for m, v in means if v > 0]
     x = np.array([(m.year - 2015) * 12 + m.month - 8 for m, _ in pts], dtype=float)
     y = np.log([v for _, v in pts])
     slope, intercept = np.polyfit(x, y, 1)

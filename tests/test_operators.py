@@ -99,3 +99,17 @@ def test_command_line_lists_and_runs(spark, tmp_path, capsys):
     out = str(tmp_path / "out")
     assert main(["top_miners_by_size", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_amounts_end_where_the_text_ends(spark):
+    from ledgerlens.functions import is_amount, scaled_display
+    from ledgerlens.sources.lines import clean_line
+
+    # Deliberately corrupted amounts: a line break is not part of a number.
+    df = spark.createDataFrame([("12",), ("12\n",), ("12\r",), (" 12 ",)], "x string")
+    assert [r[0] for r in df.select(is_amount("x")).collect()] == [True, False, False, True]
+    assert spark.createDataFrame([("a\r\r",)], "x string").select(clean_line("x")).first()[0] == "a\r"
+    big = spark.createDataFrame([(2.0**80,), (-2500.9,), (None,)], "x double")
+    shown = [r[0] for r in big.select(scaled_display("x", 1000)).collect()]
+    assert shown[1:] == ["-2", None]
+    assert abs(int(shown[0].replace(",", "")) - 2**80 // 1000) < 10**6

@@ -10,7 +10,7 @@ from ledgerlens.plans import deliveries as D
 from ledgerlens.schemas import BLOCKS_SCHEMA, TRANSACTIONS_SCHEMA
 from ledgerlens.sources import tables
 from ledgerlens.streaming import queries as S
-from ledgerlens.streaming.sinks import stream_table
+from ledgerlens.streaming.sinks import BatchLog, stream_table
 from tests.conftest import assert_same, data_dir, spark_rows
 
 
@@ -126,3 +126,22 @@ def test_hourly_gas_price_restart_neither_loses_nor_recounts(spark, tmp_path):
         for _ in range(1 if i < len(files) - 1 else 2):
             S.start_hourly_gas_price(stream_table(spark, landing, TRANSACTIONS_SCHEMA, "transactions*.parquet"), state)
     assert_same(S.hourly_gas_price_result(spark, state), root, S.STREAM_HOURLY_GAS_PRICE_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    for table in ("transactions", "blocks", "scams", "export_lines"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    root = str(tmp_path)
+    assert_same(S.run_stream_monthly_counts(spark, root), sf001, A.MONTHLY_COUNT_AND_MEAN_SQL)
+    assert_same(S.run_stream_scam_alerts(spark, root), sf001, S.STREAM_SCAM_ALERTS_SQL)
+
+
+def test_log_survives_an_attempt_that_broke_off(spark, tmp_path):
+    log = BatchLog(str(tmp_path))
+    rows = spark.range(3)
+    rows.write.parquet(f"{tmp_path}/batch_id={0:012d}/attempt=lost")
+    assert log.read(spark, "id long").count() == 0
+    log.write(rows, 0)
+    log.write(rows, 0)
+    log.write(spark.range(5), 1)
+    assert log.read(spark, "id long").count() == 8
