@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.groups import whole_groups
 from ledgerlens.llm.words import mix64, shingles, text_slices, words
 from ledgerlens.operators.graph import connected_components
+from ledgerlens.operators.joins import sized_broadcast
 from ledgerlens.session import shared_dir
 
 SHINGLE_WORDS = 5
@@ -159,7 +160,7 @@ def _candidate_edges(classes: DataFrame, similarity: float) -> DataFrame:
         "doc_id", "tree", F.col("path.paths").alias("path"), F.col("path.deep_paths").alias("deep")
     )
     shared = at.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = at.join(shared, "path")
+    met = at.join(shared, "path").checkpoint()
     small = met.where(F.col("size") <= NODE_LIMIT).select("doc_id", F.col("path").alias("node"))
     large = met.where(F.col("size") > NODE_LIMIT)
     deeper = large.groupBy("deep").agg(F.count(F.lit(1)).alias("deep_size")).where("deep_size > 1")
@@ -223,9 +224,12 @@ def _links(clusters: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         F.col("node").alias("doc_id"),
         F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
     )
+    # Only clustered documents are moved: a semi join drops the others in the scan
+    # where the cluster table is proven small.
+    wanted = sized_broadcast(clusters.select(F.col("node").alias("doc_id")))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return (
-        cells.join(texts, "doc_id")
+        cells.join(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id")
         .repartition("cell")
         .sortWithinPartitions("cell")
         .mapInArrow(_confirmed(percent), "src long, dst long")
@@ -252,9 +256,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = THRESHOLD_PERCENT)
     named = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     first = sets.where(named).groupBy(*fingerprint).agg(F.min("doc_id").alias("first_id"))
     standing = first.select(F.col("first_id").alias("doc_id"), *fingerprint)
-    classes = features.join(standing, ["doc_id", *fingerprint], "left_semi").dropDuplicates(["doc_id"])
-    clusters = connected_components(_candidate_edges(classes, percent / 100))
-    components = connected_components(_links(clusters, docs.dropDuplicates(["doc_id"]), percent))
+    classes = features.join(standing, ["doc_id", *fingerprint], "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    clusters = connected_components(_candidate_edges(classes, percent / 100).checkpoint())
+    components = connected_components(_links(clusters, docs, percent).checkpoint())
     component = first.join(components, first["first_id"] == components["node"], "left").select(
         *fingerprint, F.coalesce("component", "first_id").alias("component_id")
     )
