@@ -21,6 +21,7 @@ emits every group's order.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -217,42 +218,67 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = _comparable(texts[a:b], table.column("least")[a].as_py())
             if not parts:
                 continue
-            member, offset = (np.array([p[k] for p in parts]) for k in (0, 1))
-            joined = b"\0".join(p[2] for p in parts)
+            # Equal parts are sorted once; their strings count as often as the part occurs.
+            members: dict[bytes, list[tuple[int, int]]] = {}
+            for i, offset, part in parts:
+                members.setdefault(part, []).append((i, offset))
+            times = np.array([len(m) for m in members.values()])
+            joined = b"\0".join(members)
             order = np.array(suffix_array(joined))
-            begins = np.cumsum([0, *(len(p[2]) + 1 for p in parts)])
+            begins = np.cumsum([0, *(len(p) + 1 for p in members)])
             owner = np.searchsorted(begins, order, side="right") - 1
             whole = order + LENGTH < begins[owner + 1]
             order, owner = order[whole], owner[whole]
             prefix = prefix_hashes(np.frombuffer(joined, np.uint8))
             windows = span_hashes(prefix, order, order + LENGTH)
             same = np.flatnonzero(windows[1:] == windows[:-1])
-            repeated = np.unique(np.concatenate([order[same], order[same + 1]]))
+            repeated = np.unique(np.concatenate([order[same], order[same + 1], order[times[owner] > 1]]))
             if len(repeated):
                 runs = np.flatnonzero(np.diff(repeated) > 1) + 1
                 low = repeated[np.concatenate([[0], runs])]
                 high = repeated[np.concatenate([runs, [len(repeated)]]) - 1] + LENGTH
                 held = np.searchsorted(begins, low, side="right") - 1
-                shift = starts[a + member[held]] + offset[held] - begins[held]
-                found.append((places[a + member[held]], low + shift, high + shift))
+                copies = list(members.values())
+                member, offset = np.array([m for h in held.tolist() for m in copies[h]]).T
+                low, high, held = (np.repeat(v, times[held]) for v in (low, high, held))
+                shift = starts[a + member] + offset - begins[held]
+                found.append((places[a + member], low + shift, high + shift))
         if found:
             columns = [np.concatenate(c) for c in zip(*found)]
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["place", "start", "end"])
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows``, written once to the shared folder and read back."""
+    path = f"{shared_dir(rows.sparkSession)}/repeated-strings-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
-    """Byte spans (``place, start, end``) of repeated strings; ``texts`` has ``place, text``."""
-    segments = texts.mapInArrow(_segments, SEGMENT)
-    contents = segments.groupBy("least", "content").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "start", "size", "looped")).alias("first")
-    ).checkpoint()
-    copied = contents.where("n > 1").select("least", "content")
-    whole = segments.join(copied, ["least", "content"]).select("place", F.col("start").cast("long"), (F.col("start") + F.col("size")).cast("long").alias("end"))
-    met = contents.groupBy("least").agg(F.count(F.lit(1)).alias("contents"), F.max("first.looped").alias("looped"))
-    mixed = contents.join(met.where("contents > 1 or looped").select("least"), "least").select("least", "first.place", "first.start", "first.size")
-    wanted = mixed.groupBy("place").agg(F.collect_list(F.struct("least", "start", "size")).alias("cuts"))
-    cut = texts.join(wanted, "place").select("place", F.col("text").cast("binary").alias("all"), F.explode("cuts").alias("cut"))
-    pieces = cut.select("place", "cut.least", "cut.start", F.expr("substring(all, cut.start + 1, cut.size)").alias("bytes"))
+    """Byte spans (``place, start, end``) of repeated strings; ``texts`` has ``place, text``.
+
+    Most segments share their least hash with no other one. A narrow count finds
+    the hashes that recur, and only segments with one of these go on. The joins
+    are merge joins of stored tables, whose hot hashes adaptive execution splits.
+    """
+    segments = _stored(texts.mapInArrow(_segments, SEGMENT))
+    hashes = segments.groupBy("least").agg(
+        F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("looped").alias("looped")
+    )
+    mixed = (F.col("low") != F.col("high")) | F.col("looped")
+    recurring = _stored(hashes.where((F.col("n") > 1) | F.col("looped")).select("least", mixed.alias("mixed")))
+    met = _stored(segments.drop("looped").join(recurring.hint("merge"), "least"))
+    contents = _stored(
+        met.where("mixed").groupBy("least", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("place", "start", "size")).alias("first"))
+    )
+    copied = met.where("mixed").join(contents.where("n > 1").select("least", "content").hint("merge"), ["least", "content"])
+    equal = met.where("not mixed").unionByName(copied)
+    whole = equal.select("place", F.col("start").cast("long"), (F.col("start") + F.col("size")).cast("long").alias("end"))
+    wanted = contents.groupBy("first.place").agg(F.collect_list(F.struct("least", "first.start", "first.size")).alias("cuts"))
+    cut = F.expr("transform(cuts, c -> struct(c.least, c.start, substring(all, c.start + 1, c.size) AS bytes))")
+    found = texts.select("place", F.col("text").cast("binary").alias("all")).join(wanted, "place")
+    pieces = found.select("place", F.explode(cut).alias("cut")).select("place", "cut.*")
     overlaps = pieces.repartition("least").sortWithinPartitions("least").mapInArrow(_repeats, "place long, start long, end long")
     return whole.unionByName(overlaps)
 
