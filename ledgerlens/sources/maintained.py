@@ -1,103 +1,38 @@
-"""A maintained copy of a landed table, partitioned by month, that accepts
-upserts by rewriting only the partitions they touch.
-
-Rewriting a whole transaction table for every delivery does not scale, so
-the copy is stored partitioned by the UTC month of its event time and an
-upsert replaces just the months holding a delivered row or a table row with
-a delivered key. The new content of those months is computed and cut from
-its lineage with a reliable ``checkpoint()`` (the write may not read the
-folder it overwrites), then written with Spark's dynamic partition
-overwrite, which swaps in exactly the partitions present in the output.
-Writes carry a ``rebalance`` hint on the month, so adaptive execution
-gathers each month into few files and splits a large month into
-evenly sized ones instead of every task writing a sliver of every month.
-
-An upsert is idempotent, so if a job dies while partitions are being
-swapped, running the same upsert again repairs the table. The files applied
-so far are recorded in ``_applied`` after each successful upsert.
+"""A maintained table, stored as whole versions that are switched by a marker.
+
+Each merge writes its result to a new folder, together with the delivered files
+it applied and the lines it rejected. The version counts only once its marker
+exists, which is a single file-system operation, so readers see the previous
+version or the new one and a merge cut short leaves no trace in either. Folders
+of older versions stay for readers that still use them; a retention job may
+remove them.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerlens.functions import utc_month
-from ledgerlens.session import path_exists, shared_dir
 
-PARTITION = "month_part"
+from ledgerlens.session import create_marker, list_names
 
 
-class MonthPartitionedTable:
-    def __init__(
-        self, spark: SparkSession, path: str, time_col: str, columns: list[str], extra: list[tuple[str, str]] = ()
-    ):
-        """``columns`` are the table's columns; ``extra`` are (name, type)
-        bookkeeping columns stored with each row but not returned by
-        :meth:`read` (null for rows copied in by :meth:`initialise`)."""
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.time_col = time_col
-        self.columns = columns
-        self.extra = list(extra)
-        self.stored = columns + [n for n, _ in self.extra]
-
-    def _part(self) -> F.Column:
-        return F.coalesce(F.date_format(utc_month(self.time_col), "yyyy-MM"), F.lit("none"))
-
-    def initialise(self, source: DataFrame, keys: list[str]) -> None:
-        """Copy ``source`` in once, one row per key (exact repeats collapse);
-        later calls leave the copy alone."""
-        if path_exists(self.spark, f"{self.path}/_SUCCESS"):
-            return
-        if path_exists(self.spark, self.path):
-            raise RuntimeError(f"incomplete copy at {self.path} from an earlier run; inspect and remove it")
-        nulls = [F.lit(None).cast(t).alias(n) for n, t in self.extra]
-        one = source.select(*self.columns).dropDuplicates(keys).select(*self.columns, *nulls)
-        one = one.withColumn(PARTITION, self._part())
-        one.hint("rebalance", PARTITION).write.mode("errorifexists").partitionBy(PARTITION).parquet(self.path)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
+    def versions(self) -> list[str]:
+        """Folder names of all finished versions, oldest first."""
+        return [name.split("-", 1)[1] for name in list_names(self.spark, f"{self.path}/_versions")]
 
-    def upsert(
-        self,
-        delivered: DataFrame,
-        keys: list[str],
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        applied: DataFrame | None = None,
-    ) -> DataFrame:
-        """Apply ``merge(current_rows, delivered)`` to the touched months only;
-        ``current_rows`` carry the stored columns, bookkeeping included."""
-        shared_dir(self.spark)
-        stored = self.spark.read.parquet(self.path)
-        touched = delivered.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
-        cond = None
-        for k in keys:
-            c = stored[k].eqNullSafe(touched[f"_t_{k}"])
-            cond = c if cond is None else cond & c
-        months_of_keys = stored.join(touched, cond, "left_semi").select(PARTITION)
-        months_of_rows = delivered.select(self._part().alias(PARTITION))
-        months = [r[0] for r in months_of_keys.union(months_of_rows).distinct().collect()]
-        current = stored.where(F.col(PARTITION).isin(months)).select(*self.stored)
-        fresh = merge(current, delivered).select(*self.stored).withColumn(PARTITION, self._part()).checkpoint()
-        (
-            fresh.hint("rebalance", PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION)
-            .parquet(self.path)
-        )
-        if applied is not None:
-            applied.write.mode("errorifexists").parquet(f"{self.path}/_applied/run-{uuid.uuid4().hex[:12]}")
-        return self.read()
+    def publish(self, **parts: DataFrame) -> None:
+        """Store the named parts as the next version and switch to it."""
+        number, version = len(self.versions()), uuid.uuid4().hex
+        for name, part in parts.items():
+            part.write.mode("errorifexists").parquet(f"{self.path}/{version}/{name}")
+        create_marker(self.spark, f"{self.path}/_versions/{number:08d}-{version}")
 
-    def applied_files(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_applied/*")
-        except AnalysisException:
-            return None
+    def read(self, part: str = "rows") -> DataFrame:
+        """One part of the newest finished version."""
+        return self.spark.read.parquet(f"{self.path}/{self.versions()[-1]}/{part}")

@@ -94,7 +94,7 @@ def test_resumed_load_equals_merge(spark, which, tmp_path):
     load = D.ResumableLoad(spark, state)
     assert load.apply(lines, max_files=2) == 2
     # A crash mid-file leaves rows without a commit marker behind.
-    spark.range(3).write.parquet(state + "/attempts/partial")
+    spark.range(3).write.parquet(state + "/groups/partial")
     load = D.ResumableLoad(spark, state)
     load.apply(lines, max_files=1)
     restarted = D.ResumableLoad(spark, state)
@@ -104,17 +104,80 @@ def test_resumed_load_equals_merge(spark, which, tmp_path):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_maintained_merge_rewrites_only_touched_months_and_is_idempotent(spark, which):
+def test_repeated_merge_changes_nothing_and_records_files_and_quarantine(spark, which):
     root = data_dir(which)
     tx, lines = tables.transactions(spark, root), tables.export_lines(spark, root)
     expected = spark_rows(D.merge_transaction_deliveries(tx, lines))
     assert spark_rows(D.run_merge_transaction_deliveries(spark, root)) == expected
     assert spark_rows(D.run_merge_transaction_deliveries(spark, root)) == expected
-    blocks = tables.blocks(spark, root)
-    want_blocks = spark_rows(D.merge_block_deliveries(blocks, lines))
-    assert spark_rows(D.run_merge_block_deliveries(spark, root)) == want_blocks
     table = D.maintained_table(spark, root, "transactions")
-    assert table.applied_files().count() > 0
+    of_transactions = lines.where(F.col("file_name").startswith("transactions_"))
+    assert table.read("applied").count() == of_transactions.select("file_name").distinct().count()
+    assert spark_rows(table.read("quarantine")) == spark_rows(D.quarantine_bad_lines(of_transactions))
+
+
+def _landed(spark, folder, hashes, files):
+    """Made-up transactions of January 2022, and files delivering them again in March."""
+    import datetime as dt
+
+    from ledgerlens.schemas import TRANSACTION_COLUMNS
+
+    schema = ", ".join(f"{n} {t}" for n, t in TRANSACTION_COLUMNS)
+    rows = [(h, 1, "0xb", 7, 0, "0xf", "0xt", "10", "21000", "5", "0x", 1641000000, None, None, 0) for h in hashes]
+    spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{folder}/transactions.parquet")
+    lines = [
+        (f"transactions_2022030{day}_000.csv", 1, f"{h},1,0xb,7,0,0xf,0xt,{day},21000,5,0x,1646200000,,,0", dt.datetime(2022, 3, day))
+        for day, h in files
+    ]
+    _lines(spark, lines).write.mode("append").parquet(f"{folder}/export_lines.parquet")
+
+
+@pytest.mark.parametrize("run", [D.run_merge_transaction_deliveries, D.run_resume_interrupted_load])
+def test_merges_follow_moved_months_new_rows_and_new_files(spark, run, tmp_path):
+    root = str(tmp_path)
+
+    def values():
+        return {(r.hash, r.value) for r in run(spark, root).collect()}
+
+    _landed(spark, root, ["0x1"], [(1, "0x1")])
+    assert values() == {("0x1", "1")}
+    _landed(spark, root, ["0x2", "0x3"], [(2, "0x3"), (3, "0x4")])
+    assert values() == {("0x1", "1"), ("0x2", "10"), ("0x3", "2"), ("0x4", "3")}
+    assert run(spark, root).count() == 4
+
+
+def test_merge_cut_short_leaves_the_previous_version(spark, tmp_path):
+    from ledgerlens.sources.maintained import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.publish(rows=spark.range(3), applied=spark.range(1))
+    broken = spark.range(5).select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        table.publish(rows=spark.range(9), applied=broken)
+    assert table.read().count() == 3
+    table.publish(rows=spark.range(4), applied=spark.range(1))
+    assert table.read().count() == 4
+
+
+def test_load_stopped_while_writing_continues_with_files_delivered_since(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "tables")
+    _landed(spark, root, ["0x1"], [(1, "0x1"), (2, "0x2"), (3, "0x3")])
+    monkeypatch.setattr(D, "FILES_PER_GROUP", 1)
+    parse, calls = D.delivered_transactions, []
+
+    def stops_at_second_group(rows):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return parse(rows)
+
+    monkeypatch.setattr(D, "delivered_transactions", stops_at_second_group)
+    with pytest.raises(RuntimeError, match="stopped"):
+        D.run_resume_interrupted_load(spark, root)
+    _landed(spark, root, [], [(4, "0x1")])
+    got = {(r.hash, r.value) for r in D.run_resume_interrupted_load(spark, root).collect()}
+    assert got == {("0x1", "4"), ("0x2", "2"), ("0x3", "3")}
+    assert len(calls) == 5
 
 
 @pytest.mark.parametrize(
