@@ -36,12 +36,12 @@ def canonical_transactions(tx: DataFrame, blocks: DataFrame) -> DataFrame:
 
     The orphan set is a small derived key table; the anti join and the
     de-duplication both key on the transaction's block hash, so adaptive
-    execution can broadcast the orphan set and the de-duplication is the only
-    shuffle of the fact table.
+    execution can broadcast the orphan set. Repeats are rare, so rows are dealt by
+    key first and sorted once, instead of before and after the shuffle.
     """
     orphans = orphaned_hashes(blocks)
     kept = tx.join(orphans, tx["block_hash"] == orphans["orphan_hash"], "left_anti")
-    return kept.dropDuplicates(["hash", "block_hash"])
+    return kept.repartition("hash", "block_hash").dropDuplicates(["hash", "block_hash"])
 
 
 CANONICAL_TRANSACTIONS_SQL = """
