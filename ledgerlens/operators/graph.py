@@ -1,15 +1,15 @@
 """Iterative graph algorithms over DataFrame edge lists.
 
 Each iteration is a join of edges with per-node state and a per-node
-aggregate; partial aggregation keeps a hub address (one contract can receive
-a tenth of all transfers) from concentrating rows, and adaptive execution
-splits skewed join partitions. Per-node state is written with a reliable
-``checkpoint()`` after every iteration: a lost executor costs at most one
-iteration, and the logical plan stays one iteration deep (each iteration
-reads the previous state twice, so an uncut plan would double in size every
-iteration and planning would soon dominate). The driver only receives one or
-two numbers per iteration (a change count or a residual) to decide
-convergence.
+aggregate. A hub (one contract can receive a tenth of all transfers) has its
+edges dealt to several partitions, and only its one row of state is copied to
+each of them; joins on labels read both sides straight from storage, so that
+adaptive execution can split the label of a giant component. Per-node state is
+written with a reliable ``checkpoint()``: a lost executor costs at most one
+iteration, and the logical plan stays one iteration deep (each iteration reads
+the previous state twice, so an uncut plan would double in size every iteration
+and planning would soon dominate). The driver only receives one or two numbers
+per iteration (a change count or a residual) to decide convergence.
 """
 
 from __future__ import annotations
@@ -20,21 +20,44 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.joins import sized_broadcast
 from ledgerlens.session import shared_dir
 
-def _partitioned_edges(edges: DataFrame, src: str) -> DataFrame:
-    """The edge list checkpointed, then hash-partitioned by source and cached.
+
+# Edges of one node that stay together in a partition; a node with more is a hub.
+HUB_EDGES = 100_000
+
+
+class SpreadEdges:
+    """An edge list cached by source, the edges of each hub in several parts.
 
     Every iteration joins the edges on their source. A cached relation keeps
     its partitioning, so only the per-node state is shuffled each iteration,
     never the (much larger) edge list; a lost cached partition is rebuilt
     from the checkpoint. Call ``unpersist()`` when the iterations end.
     """
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.checkpoint().repartition(n, src).cache()
-    edges.count()
-    return edges
 
+    def __init__(self, edges: DataFrame, src: str, dst: str, hub_edges: int = HUB_EDGES):
+        self.src = src
+        edges = edges.checkpoint()
+        parts = F.ceil(F.col("_degree") / hub_edges).alias("_parts")
+        degrees = edges.groupBy(src).agg(F.count(F.lit(1)).alias("_degree"))
+        self.hubs = sized_broadcast(degrees.where(F.col("_degree") > hub_edges).select(src, parts).checkpoint())
+        part = F.pmod(F.xxhash64(dst), F.coalesce("_parts", F.lit(1))).alias("_part")
+        n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.edges = edges.join(self.hubs, src, "left").select(*edges.columns, part).repartition(n, src, "_part").cache()
+        self.edges.count()
+
+    def with_state(self, state: DataFrame) -> DataFrame:
+        """Each edge with the row that ``state`` has for its source, if any."""
+        last_part = F.coalesce("_parts", F.lit(1)) - 1
+        copies = state.join(self.hubs, self.src, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), last_part)))
+        return self.edges.join(copies.drop("_parts"), [self.src, "_part"])
+
+    def unpersist(self) -> None:
+        self.edges.unpersist()
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000, hub_edges: int = HUB_EDGES
+) -> DataFrame:
     """Label every node with the least node id of its undirected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -47,25 +70,21 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     adj = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
-    adj = _partitioned_edges(adj, "a")
+    adj = SpreadEdges(adj, "a", "b", hub_edges)
     nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_iter):
-        cand = adj.join(labels, adj["a"] == labels["node"]).select(
-            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_own")
+        neighbours = adj.with_state(labels.withColumnRenamed("node", "a")).select(
+            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
         )
-        own = labels.select("node", "label", F.col("label").alias("_own"))
-        best = own.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"), F.min("_own").alias("_old"))
-        parent = best.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = best.join(parent, best["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old"
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+        own = labels.select("node", "label", F.col("label").alias("_old"))
+        best = own.unionByName(neighbours).groupBy("node").agg(F.min("label").alias("label"), F.min("_old").alias("_old"))
+        best = best.checkpoint()
+        if best.where(F.col("label") != F.col("_old")).isEmpty():
             adj.unpersist()
-            return labels.select("node", F.col("label").alias("component"))
+            return best.select("node", F.col("label").alias("component"))
+        parent = best.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        labels = best.join(parent, "label").select("node", F.col("_next").alias("label")).checkpoint()
     adj.unpersist()
     raise RuntimeError(f"components did not converge in {max_iter} rounds")
 
@@ -77,6 +96,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 300,
+    hub_edges: int = HUB_EDGES,
 ) -> DataFrame:
     """PageRank of every node with an edge, by power iteration.
 
@@ -87,8 +107,9 @@ def pagerank(
     """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
-    outdeg = e.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _partitioned_edges(e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w")), "u")
+    outdeg = e.groupBy("u").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
+    weights = e.join(outdeg, "u").select("u", "v", (F.lit(1.0) / F.col("deg")).alias("w"))
+    weighted = SpreadEdges(weights, "u", "v", hub_edges)
     nodes = e.select(F.col("u").alias("node")).unionByName(e.select(F.col("v").alias("node"))).distinct()
     nodes = nodes.join(outdeg, nodes["node"] == outdeg["u"], "left").select(
         "node", F.col("deg").isNull().alias("dangling")
@@ -99,7 +120,7 @@ def pagerank(
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        contrib = weighted.join(ranks.select(F.col("node").alias("u"), "rank"), "u").groupBy("v").agg(
+        contrib = weighted.with_state(ranks.select(F.col("node").alias("u"), "rank")).groupBy("v").agg(
             F.sum(F.col("rank") * F.col("w")).alias("s")
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
@@ -123,22 +144,24 @@ def pagerank(
     raise RuntimeError(f"PageRank did not reach tolerance {tol} in {max_iter} iterations")
 
 
-def reach_within(edges: DataFrame, seeds: DataFrame, max_hops: int, src: str = "src", dst: str = "dst") -> DataFrame:
+def reach_within(
+    edges: DataFrame, seeds: DataFrame, max_hops: int, src: str = "src", dst: str = "dst", hub_edges: int = HUB_EDGES
+) -> DataFrame:
     """Breadth-first reach from ``seeds`` (column ``node``) along directed edges.
 
     Returns ``node, hops, nearest_seed`` for every seed (hops 0) and every node
     first reached in 1..``max_hops`` steps; ``nearest_seed`` is the least seed
     from which the node is reached in ``hops`` steps. Each level joins the
-    frontier (broadcast while proven small) with the edge list, keeps the
-    least seed per reached node and drops nodes already visited.
+    frontier with the edge list, keeps the least seed per reached node and
+    drops nodes already visited.
     """
     shared_dir(edges.sparkSession)
-    e = _partitioned_edges(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct(), "u")
+    e = SpreadEdges(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct(), "u", "v", hub_edges)
     frontier = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest_seed")).distinct().checkpoint()
     visited = frontier
     for h in range(1, max_hops + 1):
-        f = sized_broadcast(frontier.select(F.col("node").alias("u"), "nearest_seed"))
-        reached = e.join(f, "u").groupBy(F.col("v").alias("node")).agg(F.min("nearest_seed").alias("nearest_seed"))
+        leaving = e.with_state(frontier.select(F.col("node").alias("u"), "nearest_seed"))
+        reached = leaving.groupBy(F.col("v").alias("node")).agg(F.min("nearest_seed").alias("nearest_seed"))
         new = reached.join(visited.select("node"), "node", "left_anti").select(
             "node", F.lit(h).alias("hops"), "nearest_seed"
         ).checkpoint()

@@ -46,7 +46,8 @@ def wallet_components(tx: DataFrame) -> DataFrame:
     edges = rows.where(F.col("dst").isNotNull()).distinct()
     loners = rows.where(F.col("dst").isNull()).select("src", F.col("src").alias("dst"))
     labels = connected_components(edges.unionByName(loners).distinct(), "src", "dst")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    # Stored sizes let adaptive execution split the giant component in the join.
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labels.join(sizes, "component").select(F.col("node").alias("address"), "component", "size")
 
 

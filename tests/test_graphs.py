@@ -2,8 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.graph import SpreadEdges, connected_components, pagerank, reach_within
 from ledgerlens.plans import graphs as G
+from ledgerlens.session import shared_dir
 from tests.conftest import assert_same, data_dir, duck
 
 
@@ -72,3 +75,27 @@ def test_components_match_union_find(spark, which):
 def test_scam_fund_reach_matches_sql(spark, which):
     root = data_dir(which)
     assert_same(G.run_scam_fund_reach(spark, root), root, G.SCAM_FUND_REACH_SQL)
+
+
+def test_a_hub_is_spread_over_partitions_with_equal_results(spark):
+    """Half of all edges leave one node; no partition may hold them all."""
+    shared_dir(spark)
+    star = [(0, i) for i in range(1, 201)]
+    chain = [(i, i + 1) for i in range(1000, 1200)]
+    edges = spark.createDataFrame(star + chain + [(200, 5000)], "src long, dst long")
+
+    spread = SpreadEdges(edges, "src", "dst", hub_edges=20)
+    held = spread.edges.where("src = 0").groupBy(F.spark_partition_id()).count().collect()
+    spread.unpersist()
+    assert len(held) > 1 and sum(r["count"] for r in held) == 200
+
+    found = {r.node: r.component for r in connected_components(edges, hub_edges=20).collect()}
+    assert found == {**{i: 0 for i in [*range(201), 5000]}, **{i: 1000 for i in range(1000, 1201)}}
+
+    plain = {r.node: r.rank for r in pagerank(edges).collect()}
+    for node, rank in ((r.node, r.rank) for r in pagerank(edges, hub_edges=20).collect()):
+        assert rank == pytest.approx(plain[node], rel=1e-9)
+
+    seeds = spark.createDataFrame([(0,)], "node long")
+    reached = {r.node: r.hops for r in reach_within(edges, seeds, 2, hub_edges=20).collect()}
+    assert reached == {0: 0, **{i: 1 for i in range(1, 201)}, 5000: 2}
