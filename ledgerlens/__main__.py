@@ -22,6 +22,7 @@ MODULES = [
     "ledgerlens.plans.scams",
     "ledgerlens.plans.senders",
     "ledgerlens.plans.quality",
+    "ledgerlens.plans.transfers",
     "ledgerlens.plans.deliveries",
     "ledgerlens.plans.graphs",
     "ledgerlens.plans.reports",

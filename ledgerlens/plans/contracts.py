@@ -345,3 +345,39 @@ FROM contracts GROUP BY 1 HAVING count(DISTINCT block_number) >= 2
 
 def run_contract_redeployments(spark: SparkSession, root: str) -> DataFrame:
     return contract_redeployments(tables.contracts(spark, root))
+
+
+# --- families of identical code ----------------------------------------------------
+
+def contract_code_families(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Two or more contracts with identical latest code, named by their least
+    address, with the transactions and valid value they received.
+
+    Code is compared by its SHA-256, so no task moves or sorts bytecode, and calls
+    are added up per address before they meet the contracts.
+    """
+    code = F.max_by(F.sha2("bytecode", 256), "block_number").alias("code")
+    latest = contracts.groupBy("address").agg(code)
+    value = F.when(is_amount("value"), valid_amount("value"))
+    calls = tx.groupBy("to_address").agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("v"))
+    families = latest.join(calls, latest["address"] == calls["to_address"], "left").groupBy("code").agg(
+        F.min("address").alias("family"),
+        F.count(F.lit(1)).alias("n_contracts"),
+        F.count("n").alias("n_called"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_transactions"),
+        F.coalesce(F.sum("v"), F.lit(0).cast("decimal(38,0)")).alias("total_value"),
+    )
+    return families.where((F.col("n_contracts") >= 2) & F.col("code").isNotNull()).drop("code")
+
+
+CONTRACT_CODE_FAMILIES_SQL = f"""
+WITH l AS (SELECT address, arg_max(bytecode, block_number) AS code FROM contracts GROUP BY 1),
+c AS (SELECT to_address, count(*) AS n, sum({_V}) AS v FROM transactions GROUP BY 1)
+SELECT min(address) AS family, count(*) AS n_contracts, count(n) AS n_called,
+       coalesce(sum(n), 0) AS n_transactions, coalesce(sum(v), 0) AS total_value
+FROM l LEFT JOIN c ON address = to_address GROUP BY code HAVING count(*) >= 2
+"""
+
+
+def run_contract_code_families(spark: SparkSession, root: str) -> DataFrame:
+    return contract_code_families(tables.transactions(spark, root), tables.contracts(spark, root))

@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import AMOUNT_TYPE, sql_amount, sql_utc_month, utc_month
+from ledgerlens.functions import (
+    AMOUNT_TYPE,
+    has_calendar_time,
+    is_amount,
+    sql_amount,
+    sql_utc_day,
+    sql_utc_month,
+    utc_day,
+    utc_month,
+    valid_amount,
+)
 from ledgerlens.operators.aggregates import share_within, top_k
 from ledgerlens.plans.prepared import distinct_blocks, parsed_amount
 from ledgerlens.sources import tables
@@ -212,3 +222,40 @@ WHERE transaction_count IS NULL OR transaction_count <> coalesce(found, 0)
 
 def run_block_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return block_count_reconciliation(tables.blocks(spark, root), tables.transactions(spark, root))
+
+
+def daily_fee_burn(blocks: DataFrame) -> DataFrame:
+    """Base fees burned per UTC day: gas used times base fee, block by block.
+
+    Repeated and orphaned blocks don't count, nor do blocks without a base fee,
+    as all were before the fee market began.
+    """
+    rows = distinct_blocks(blocks, "timestamp", "gas_used", "base_fee_per_gas")
+    rows = rows.where(is_amount("base_fee_per_gas") & F.col("gas_used").isNotNull() & has_calendar_time("timestamp"))
+    orphans = orphaned_hashes(blocks)
+    burned = (F.col("gas_used").cast(AMOUNT_TYPE) * valid_amount("base_fee_per_gas")).cast(AMOUNT_TYPE)
+    return (
+        rows.join(orphans, rows["hash"] == orphans["orphan_hash"], "left_anti")
+        .groupBy(utc_day("timestamp").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_blocks"),
+            F.sum(F.col("gas_used").cast(AMOUNT_TYPE)).alias("gas_used"),
+            F.sum(burned).alias("burned_wei"),
+        )
+    )
+
+
+DAILY_FEE_BURN_SQL = f"""
+WITH nh AS (SELECT DISTINCT number, hash FROM blocks),
+f AS (SELECT number, hash, hash IN (SELECT parent_hash FROM blocks WHERE parent_hash IS NOT NULL) AS is_parent FROM nh),
+o AS (SELECT hash FROM f WHERE NOT is_parent AND number IN (SELECT number FROM f WHERE is_parent)),
+b AS (SELECT DISTINCT hash, timestamp, gas_used, {sql_amount("base_fee_per_gas")} AS fee FROM blocks
+      WHERE hash NOT IN (SELECT hash FROM o))
+SELECT {sql_utc_day("timestamp")} AS day, count(*) AS n_blocks, sum(gas_used) AS gas_used,
+       sum(CAST(gas_used AS HUGEINT) * CAST(fee AS HUGEINT)) AS burned_wei
+FROM b WHERE fee IS NOT NULL AND gas_used IS NOT NULL GROUP BY 1
+"""
+
+
+def run_daily_fee_burn(spark: SparkSession, root: str) -> DataFrame:
+    return daily_fee_burn(tables.blocks(spark, root))

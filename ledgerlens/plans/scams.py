@@ -29,9 +29,11 @@ from ledgerlens.functions import (
     utc_timestamp,
 )
 from ledgerlens.operators.aggregates import share_within, top_k
+from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.joins import fits_broadcast, sized_broadcast
 from ledgerlens.operators.relational import attach_labels, pivot_by, sort_by_month
 from ledgerlens.plans.prepared import parsed_amount
+from ledgerlens.session import shared_dir
 from ledgerlens.sources import tables
 
 _V = sql_amount("value")
@@ -397,3 +399,65 @@ WHERE c.address <> c.normal_address AND c.address NOT IN (SELECT to_address FROM
 
 def run_scam_case_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     return scam_case_mismatch_report(tables.scams(spark, root), tables.transactions(spark, root))
+
+
+# --- campaigns -----------------------------------------------------------------------
+
+def scam_campaigns(tx: DataFrame, scams: DataFrame) -> DataFrame:
+    """Scams that share an address or a site name, directly or through others,
+    with their joint income and victims.
+
+    A campaign is a connected component of scam ids, addresses and names, named
+    by its least id. Addresses and names are compared trimmed and in lower case.
+    """
+    shared_dir(scams.sparkSession)
+    # The leading digit keeps the three kinds apart and an id least in its component.
+    scam = F.concat(F.lit("0"), "id")
+    traits = [F.concat(F.lit(kind), F.nullif(normal_address(c), F.lit(""))) for kind, c in (("1", "address"), ("2", "name"))]
+    edges = scams.select(scam.alias("src"), F.explode(F.array(scam, *traits)).alias("dst")).distinct()
+    found = connected_components(edges).select(
+        F.substring("node", 1, 1).alias("kind"), F.expr("substring(node, 2)").alias("key"), F.expr("substring(component, 2)").alias("campaign")
+    ).checkpoint()
+    members = found.groupBy("campaign").agg(
+        F.count_if(F.col("kind") == "0").alias("n_scams"), F.count_if(F.col("kind") == "1").alias("n_addresses")
+    )
+    addresses = sized_broadcast(found.where("kind = '1'").select("key", F.col("campaign").alias("_paid")))
+    payments = tx.where(is_amount("value")).select(
+        normal_address("to_address").alias("key"), "from_address", valid_amount("value").alias("v")
+    )
+    income = (
+        payments.join(addresses, "key")
+        .groupBy("_paid", "from_address")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("v"))
+        .groupBy("_paid")
+        .agg(F.sum("n").alias("n_transactions"), F.count("from_address").alias("n_victims"), F.sum("v").alias("total_value"))
+    )
+    return members.join(income, members["campaign"] == income["_paid"], "left").drop("_paid").fillna(
+        0, ["n_transactions", "n_victims"]
+    ).withColumn("total_value", F.coalesce("total_value", F.lit(0).cast("decimal(38,0)")))
+
+
+def _sql_folded(column: str) -> str:
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return f"nullif(translate(trim({column}, ' \t\n\r\f\v'), '{upper}', '{upper.lower()}'), '')"
+
+
+SCAM_CAMPAIGNS_SQL = f"""
+WITH RECURSIVE s AS (SELECT DISTINCT id, {_sql_folded("address")} AS a, {_sql_folded("name")} AS n FROM scams),
+e AS (SELECT DISTINCT x.id AS p, y.id AS q FROM s x JOIN s y ON x.a = y.a
+      UNION SELECT DISTINCT x.id, y.id FROM s x JOIN s y ON x.n = y.n
+      UNION SELECT id, id FROM s),
+r(id, other) AS (SELECT p, q FROM e UNION SELECT r.id, e.q FROM r JOIN e ON e.p = r.other),
+k AS (SELECT id, min(other) AS campaign FROM r GROUP BY 1),
+a AS (SELECT DISTINCT campaign, a FROM s JOIN k USING (id) WHERE a IS NOT NULL),
+i AS (SELECT campaign, count(*) AS n, count(DISTINCT from_address) AS victims, sum({_V}) AS v
+      FROM transactions JOIN a ON {_sql_folded("to_address")} = a.a WHERE {_V} IS NOT NULL GROUP BY 1)
+SELECT campaign, count(*) AS n_scams, (SELECT count(*) FROM a WHERE a.campaign = k.campaign) AS n_addresses,
+       coalesce(any_value(i.n), 0) AS n_transactions, coalesce(any_value(victims), 0) AS n_victims,
+       coalesce(any_value(i.v), 0) AS total_value
+FROM k LEFT JOIN i USING (campaign) GROUP BY campaign
+"""
+
+
+def run_scam_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    return scam_campaigns(tables.transactions(spark, root), tables.scams(spark, root))
