@@ -11,7 +11,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerlens.plans import activity, contracts, miners, scams
+from ledgerlens.plans import activity, contracts, jobs, miners, scams
 from ledgerlens.sources import csv_exports
 
 TRANSACTIONS = """c0,c1,c2,c3,c4,c5,to_address,value,gas,gas_price,c10,block_timestamp,c12,c13,c14
@@ -161,3 +161,19 @@ def test_double_amount_mode_counts_fractions(spark, tmp_path):
     assert [r.total_value for r in scams.top_scams_by_value(tx, s, amounts="double").collect()] == [1003.5]
     blocks = spark.createDataFrame([("m1", "1.5"), ("m1", "2"), ("m2", "oops")], "miner string, size string")
     assert [(r.miner, r.total_size) for r in miners.top_miners_by_size(blocks, amounts="double").collect()] == [("m1", 3.5)]
+
+
+def test_all_jobs_from_exports_at_their_own_paths(spark, tmp_path):
+    paths = []
+    for name, text in (("transactions", TRANSACTIONS), ("blocks", BLOCKS), ("contracts", CONTRACTS), ("scams", SCAMS)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.csv").write_text(text)
+        paths.append(str(tmp_path / name))
+    found = jobs.csv_export_jobs(spark, *paths).collect()
+    assert len({r.result for r in found}) == 9
+    scam = {(r.scam_id, r.category, int(r.total)) for r in found if r.result == "scamvalues"}
+    assert scam == {("1", "Phishing", 412), ("2", "Scamming", 400), ("3", "Fake:ICO", 400)}
+    monthly = {(r.month, r.category, int(r.total)) for r in found if r.result == "scamsovertime"}
+    assert (m("2016-01"), "Fake:ICO", 400) in monthly
+    top = {(r.address, int(r.total)) for r in found if r.result == "top10contracts"}
+    assert ("0xa", 20000000000000000011) in top
