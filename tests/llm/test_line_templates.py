@@ -32,6 +32,20 @@ def test_recurring_template_goes_and_copies_stay(spark):
         assert got[doc_id].n_dropped == len(lines) - len(want)
 
 
+def kept_lines(spark, texts):
+    rows = [(i, text, "x") for i, text in enumerate(texts)]
+    got = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    return [got[i].split("\n") for i in range(len(texts))]
+
+
+def test_blocks_go_as_a_whole(spark):
+    rng = random.Random(2)
+    licence, footer = [prose(rng) for _ in range(4)], [prose(rng, 6), prose(rng, 6)]
+    own = [[prose(rng, 20), "", prose(rng, 20)] for _ in range(40)]
+    texts = ["\n".join([a, gap, *licence, gap, b, *footer]) for a, gap, b in own]
+    assert kept_lines(spark, texts) == [[a, gap, gap, b] for a, gap, b in own]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d", "x"), (1, None, None), (2, "", "x"), (2, "", "x"), (3, "\n\n", "x"), (4, "a " * 5000, "x")]
     got = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
