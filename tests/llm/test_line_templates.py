@@ -46,6 +46,26 @@ def test_blocks_go_as_a_whole(spark):
     assert kept_lines(spark, texts) == [[a, gap, gap, b] for a, gap, b in own]
 
 
+def test_copies_do_not_protect_a_line(spark):
+    rng = random.Random(3)
+    line = prose(rng, 8)
+    own = [[prose(rng), prose(rng)] for _ in range(30)]
+    own += [own[0]] * 150
+    assert kept_lines(spark, ["\n".join([a, line, b]) for a, b in own]) == own
+
+
+def test_edited_copies_stay(spark):
+    rng = random.Random(4)
+    base, texts = [prose(rng, 40) for _ in range(5)], []
+    for _ in range(300):
+        words = [line.split(" ") for line in base]
+        for _ in range(4):
+            line = rng.choice(words)
+            line[rng.randrange(len(line))] = prose(rng, rng.randint(1, 2))
+        texts.append("\n".join(map(" ".join, words)))
+    assert kept_lines(spark, texts) == [text.split("\n") for text in texts]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d", "x"), (1, None, None), (2, "", "x"), (2, "", "x"), (3, "\n\n", "x"), (4, "a " * 5000, "x")]
     got = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
