@@ -66,6 +66,21 @@ def test_edited_copies_stay(spark):
     assert kept_lines(spark, texts) == [text.split("\n") for text in texts]
 
 
+def test_common_field_values_are_no_constants(spark):
+    rng = random.Random(5)
+    names = [prose(rng, 1) for _ in range(30)]
+    own = [[prose(rng), prose(rng)] for _ in range(1500)]
+    texts = [f"{a}\nThis page was printed for {rng.choice(names)} by {rng.choice(names)} today\n{b}" for a, b in own]
+    assert kept_lines(spark, texts) == own
+
+
+def test_long_passage_of_few_documents(spark):
+    rng = random.Random(6)
+    passage, short = prose(rng, 60), prose(rng, 8)
+    own = [[prose(rng, 60), short, prose(rng, 60)] for _ in range(5)]
+    assert kept_lines(spark, ["\n".join([*lines, passage]) for lines in own]) == own
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d", "x"), (1, None, None), (2, "", "x"), (2, "", "x"), (3, "\n\n", "x"), (4, "a " * 5000, "x")]
     got = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()
