@@ -10,10 +10,10 @@ How links are found:
    for it, so a group of exact copies costs one aggregate row.
 2. Each of ``TREES`` independent trees branches the documents by chosen
    minwise tokens: documents stay together while their least shingle under
-   the level's hash agrees. A node branches on after ``DEPTHS[0]`` tokens only
-   while it holds more than ``NODE_LIMIT`` documents; what is still larger at
-   the last level is dealt into random parts, which differ from tree to tree.
-3. Small nodes are compared exhaustively on sketches. Sketches only gather
+   the level's hash agrees, ``DEPTH`` levels deep.
+3. Every node is compared exhaustively on sketches. A node above ``NODE_LIMIT``
+   documents is dealt into blocks and every pair of blocks is one group, so a
+   large family costs more groups but loses no pair. Sketches only gather
    documents that may be linked into candidate clusters; the bar is four
    standard errors below the threshold.
 4. Each cluster is compared exhaustively on full shingle sets. A cluster above
@@ -43,15 +43,16 @@ from ledgerlens.session import shared_dir
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 TREES = 16
-DEPTHS = (3, 8)
+DEPTH = 3
+TREE_TOKENS = 8
 NODE_LIMIT = 2000
 BLOCK = 256
 
-_TOKENS = TREES * DEPTHS[-1]
+_TOKENS = TREES * TREE_TOKENS
 _MULTIPLIERS = mix64(np.arange(1, _TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
-FEATURES = "doc_id long, n_shingles long, set_sum long, set_mix long, sketch binary, paths array<long>, deep_paths array<long>"
+FEATURES = "doc_id long, n_shingles long, set_sum long, set_mix long, sketch binary, paths array<long>"
 
 
 def _minwise(items: np.ndarray) -> np.ndarray:
@@ -76,13 +77,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sizes[i] = len(items)
                     sums[i] = items.sum(dtype=np.uint64), mix64(items).sum(dtype=np.uint64)
                     least[i] = _minwise(items)
-            tokens = mix64(least).reshape(n, TREES, DEPTHS[-1])
-            weights = _MULTIPLIERS[: DEPTHS[-1]]
-            salt = _MULTIPLIERS[:TREES]
-            paths = [
-                mix64((tokens[:, :, :depth] * weights[:depth]).sum(axis=2, dtype=np.uint64) + salt).view(np.int64)
-                for depth in DEPTHS
-            ]
+            tokens = mix64(least).reshape(n, TREES, TREE_TOKENS)
+            branch = (tokens[:, :, :DEPTH] * _MULTIPLIERS[:DEPTH]).sum(axis=2, dtype=np.uint64)
+            paths = mix64(branch + _MULTIPLIERS[:TREES]).view(np.int64)
             every = pa.array(np.arange(0, n * TREES + 1, TREES, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -91,9 +88,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(sums[:, 0].copy().view(np.int64)),
                     pa.array(sums[:, 1].copy().view(np.int64)),
                     pa.array([x.tobytes() for x in tokens.reshape(n, -1).astype(np.uint8)], pa.binary()),
-                    *(pa.ListArray.from_arrays(every, pa.array(p.reshape(-1))) for p in paths),
+                    pa.ListArray.from_arrays(every, pa.array(paths.reshape(-1))),
                 ],
-                names=["doc_id", "n_shingles", "set_sum", "set_mix", "sketch", "paths", "deep_paths"],
+                names=["doc_id", "n_shingles", "set_sum", "set_mix", "sketch", "paths"],
             )
 
 
@@ -154,19 +151,25 @@ def _node_links(similarity: float):
     return compare
 
 
+def _block_pairs(members: DataFrame, member: str, group: str, name: str) -> DataFrame:
+    """``doc_id`` and ``name``, one row for every pair of blocks that a member's block is in.
+
+    Members of a group are dealt to its ``blocks``; any two of them meet.
+    """
+    at = members.withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")))
+    others = F.expr("filter(sequence(0L, blocks - 1), b -> blocks = 1 or b != block)")
+    return at.withColumn("other", F.explode(others)).select(
+        F.col(member).alias("doc_id"), F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")).alias(name)
+    )
+
+
 def _candidate_edges(classes: DataFrame, similarity: float) -> DataFrame:
     """Edges that gather possibly linked documents into clusters."""
-    at = classes.select("doc_id", F.posexplode(F.arrays_zip("paths", "deep_paths")).alias("tree", "path")).select(
-        "doc_id", "tree", F.col("path.paths").alias("path"), F.col("path.deep_paths").alias("deep")
-    )
+    at = classes.select("doc_id", F.explode("paths").alias("path"))
     shared = at.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = at.join(shared, "path").checkpoint()
-    small = met.where(F.col("size") <= NODE_LIMIT).select("doc_id", F.col("path").alias("node"))
-    large = met.where(F.col("size") > NODE_LIMIT)
-    deeper = large.groupBy("deep").agg(F.count(F.lit(1)).alias("deep_size")).where("deep_size > 1")
-    part = F.pmod(F.xxhash64("doc_id", "tree"), F.ceil(F.col("deep_size") / NODE_LIMIT))
-    parts = large.join(deeper, "deep").select("doc_id", F.xxhash64("deep", part).alias("node"))
-    nodes = small.unionByName(parts).join(classes.select("doc_id", "sketch"), "doc_id")
+    blocks = F.when(F.col("size") > NODE_LIMIT, F.ceil(2 * F.col("size") / NODE_LIMIT)).otherwise(1)
+    met = at.join(shared.select("path", blocks.cast("long").alias("blocks")), "path")
+    nodes = _block_pairs(met, "doc_id", "path", "node").join(classes.select("doc_id", "sketch"), "doc_id")
     return (
         nodes.repartition("node")
         .sortWithinPartitions("node")
@@ -218,12 +221,7 @@ def _exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _links(clusters: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Confirmed links inside clusters (``node, component``), as a spanning forest per task."""
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    at = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    others = F.expr("filter(sequence(0L, blocks - 1), b -> blocks = 1 or b != block)")
-    cells = at.withColumn("other", F.explode(others)).select(
-        F.col("node").alias("doc_id"),
-        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
-    )
+    cells = _block_pairs(clusters.join(sizes, "component"), "node", "component", "cell")
     # Only clustered documents are moved: a semi join drops the others in the scan
     # where the cluster table is proven small.
     wanted = sized_broadcast(clusters.select(F.col("node").alias("doc_id")))

@@ -73,6 +73,22 @@ def test_large_nodes_branch_and_blocks_keep_every_component(spark, monkeypatch):
     assert got == brute_force(rows, 85)
 
 
+def test_sparse_links_inside_a_large_node(spark, monkeypatch):
+    monkeypatch.setattr(nd, "NODE_LIMIT", 8)
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(100)]
+    texts = []
+    for i in range(120):
+        own = [f"d{i}x{k}" for k in range(25)]
+        texts += [template + own, template + own[:-3] + [f"e{i}"]]
+    rng.shuffle(texts)
+    rows = [(i, " ".join(text), "s") for i, text in enumerate(texts)]
+    want = brute_force(rows, 85)
+    assert len({component for _, component, _ in want.values()}) == 120
+    got = {r[0]: tuple(r[1:]) for r in nd.near_duplicate_components(spark.createDataFrame(rows, SCHEMA), 85).collect()}
+    assert got == want
+
+
 def test_empty_table_repeated_ids_and_missing_ids(spark):
     assert nd.near_duplicate_components(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(4, "a b c", "s"), (4, "a b c", "s"), (None, "a b c", None), (9, "A  b c", "s")]
