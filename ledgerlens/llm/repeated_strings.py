@@ -12,6 +12,9 @@ else, in the same or another document, is removed. How repeats are found:
    distinct segment's text goes, once, to a task that sorts the suffixes of the
    texts that share the hash; suffixes next to each other with equal first
    ``LENGTH`` bytes are repeats.
+4. A hash that more than ``GROUP_LIMIT`` different segments share (that of a line
+   which many texts hold) has no such task. The windows of these segments are
+   hashed and counted instead, so no task holds the whole group.
 
 :func:`suffix_array` sorts by linear grouping construction. Suffixes are grouped
 by their first byte and groups are refined from the highest down until each
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.groups import whole_groups
@@ -35,6 +38,7 @@ from ledgerlens.session import shared_dir
 
 LENGTH = 200
 GRAM = 32
+GROUP_LIMIT = 2000
 
 # Bits that hold a gram's position while the least hash of a window is sought.
 _POSITION = np.uint64((1 << 28) - 1)
@@ -248,6 +252,31 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["place", "start", "end"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the segment texts: its document, start and hash."""
+    for batch in batches:
+        places, starts = batch.column("place").to_numpy(), batch.column("start").to_numpy()
+        for row, data, bounds in text_slices(batch.column("bytes")):
+            counts = np.maximum(np.diff(bounds) - LENGTH + 1, 0)
+            text = np.repeat(np.arange(len(counts)), counts)
+            offset = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at = bounds[text] + offset
+            hashes = span_hashes(prefix_hashes(data), at, at + LENGTH).view(np.int64)
+            columns = [places[row + text], starts[row + text].astype(np.int64) + offset, hashes]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["place", "start", "window"])
+
+
+def _counted_repeats(pieces: DataFrame) -> DataFrame:
+    """Repeated strings of segment texts, found by counting their windows."""
+    windows = _stored(pieces.select("place", "start", "bytes").mapInArrow(_windows, "place long, start long, window long"))
+    repeated = _stored(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"))
+    found = windows.join(repeated.hint("merge"), "window").select("place", "start").distinct()
+    # Neighbouring windows become one span: their start less their rank is the same.
+    rank = F.row_number().over(Window.partitionBy("place").orderBy("start"))
+    runs = found.withColumn("run", F.col("start") - rank).groupBy("place", "run")
+    return runs.agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("run")
+
+
 def _stored(rows: DataFrame) -> DataFrame:
     """``rows``, written once to the shared folder and read back."""
     path = f"{shared_dir(rows.sparkSession)}/repeated-strings-{uuid.uuid4().hex}"
@@ -275,12 +304,15 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     copied = met.where("mixed").join(contents.where("n > 1").select("least", "content").hint("merge"), ["least", "content"])
     equal = met.where("not mixed").unionByName(copied)
     whole = equal.select("place", F.col("start").cast("long"), (F.col("start") + F.col("size")).cast("long").alias("end"))
-    wanted = contents.groupBy("first.place").agg(F.collect_list(F.struct("least", "first.start", "first.size")).alias("cuts"))
-    cut = F.expr("transform(cuts, c -> struct(c.least, c.start, substring(all, c.start + 1, c.size) AS bytes))")
+    sizes = contents.groupBy("least").agg(F.count(F.lit(1)).alias("n"))
+    hot = _stored(sizes.where(F.col("n") > GROUP_LIMIT).select("least", F.lit(True).alias("hot")))
+    cuts = F.collect_list(F.struct("least", "first.start", "first.size", F.coalesce("hot", F.lit(False)).alias("hot")))
+    wanted = contents.join(hot, "least", "left").groupBy("first.place").agg(cuts.alias("cuts"))
+    cut = F.expr("transform(cuts, c -> struct(c.least, c.start, c.hot, substring(all, c.start + 1, c.size) AS bytes))")
     found = texts.select("place", F.col("text").cast("binary").alias("all")).join(wanted, "place")
-    pieces = found.select("place", F.explode(cut).alias("cut")).select("place", "cut.*")
-    overlaps = pieces.repartition("least").sortWithinPartitions("least").mapInArrow(_repeats, "place long, start long, end long")
-    return whole.unionByName(overlaps)
+    pieces = _stored(found.select("place", F.explode(cut).alias("cut")).select("place", "cut.*"))
+    overlaps = pieces.where("not hot").drop("hot").repartition("least").sortWithinPartitions("least").mapInArrow(_repeats, "place long, start long, end long")
+    return whole.unionByName(overlaps).unionByName(_counted_repeats(pieces.where("hot")))
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

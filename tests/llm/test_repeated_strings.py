@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+from ledgerlens.llm import repeated_strings
 from ledgerlens.llm.repeated_strings import remove_repeated_strings, run_repeated_strings, suffix_array
 
 
@@ -55,6 +56,21 @@ def test_removed_bytes(spark):
     assert remove_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_line_of_many_texts_reaches_no_single_task(spark, monkeypatch):
+    rng = random.Random(7)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line, shared = prose(100), prose(130)
+    texts = [prose(150) + line + (shared if i % 9 == 0 else "") + prose(150) for i in range(90)]
+    # With the sort taken away, only counting can find the repeats of the crowded hashes.
+    monkeypatch.setattr(repeated_strings, "GROUP_LIMIT", 1)
+    monkeypatch.setattr(repeated_strings, "_repeats", lambda batches: iter(()))
+    got = remove_repeated_strings(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    want = brute_force(texts)
+    assert sum(w[1] for w in want) > 0
+    for r in got:
+        assert (len(r.text), r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) == want[r.doc_id]
+
+
 def test_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     want = {d.doc_id: w for d, w in zip(docs, brute_force([d.text for d in docs]))}
