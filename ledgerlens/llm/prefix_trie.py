@@ -249,6 +249,9 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     )
 
 
+_BORDERS = pa.schema([("before", pa.int32()), ("after", pa.int32()), ("shared", pa.int64())])
+
+
 def _outer_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first and the last path of a partition."""
     first = last = part = None
@@ -267,7 +270,7 @@ def _shared_turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for row in batch.to_pylist():
             if before:
                 shared = shared_bytes(before["last"], row["first"]) // TURN_BYTES
-                yield pa.RecordBatch.from_pylist([{"before": before["part"], "after": row["part"], "shared": shared}])
+                yield pa.RecordBatch.from_pylist([{"before": before["part"], "after": row["part"], "shared": shared}], _BORDERS)
             before = row
 
 

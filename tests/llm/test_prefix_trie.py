@@ -66,7 +66,9 @@ def test_trie(spark, monkeypatch, tree_paths):
     draw.shuffle(rows)
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, path string")
     ids = spark.createDataFrame([(c,) for c in conversations], "conv_id long")
-    assert found(trie.prefix_trie(turns, ids)) == brute_trie(conversations)
+    for joined in ("false", "true"):
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", joined)
+        assert found(trie.prefix_trie(turns, ids)) == brute_trie(conversations)
 
 
 def test_order_and_empty_tables(spark):
