@@ -7,6 +7,7 @@ from ledgerlens.functions.amounts import (
     is_amount,
     is_strict_integer,
     sql_amount,
+    sql_float_amount,
     parse_number,
     strict_integer,
     valid_amount,
@@ -52,6 +53,7 @@ __all__ = [
     "parse_number",
     "scaled_display",
     "sql_amount",
+    "sql_float_amount",
     "sql_utc_day",
     "sql_utc_month",
     "strict_integer",

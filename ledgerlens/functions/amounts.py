@@ -83,6 +83,12 @@ def sql_amount(column: str) -> str:
     )
 
 
+def sql_float_amount(column: str) -> str:
+    """DuckDB expression parsing ``column`` as :func:`float_amount` does."""
+    pattern = FLOAT_PATTERN.removeprefix("^").removesuffix(r"\z")
+    return f"CASE WHEN regexp_full_match(trim({column}), '{pattern}') THEN TRY_CAST(trim({column}) AS DOUBLE) END"
+
+
 def strict_integer(text) -> Column:
     """Parse an export-line integer: optional minus sign and 1 to 18 digits.
 

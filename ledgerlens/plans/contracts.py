@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import has_calendar_time, is_amount, sql_amount, sql_utc_month, utc_month, valid_amount
+from ledgerlens.functions import has_calendar_time, is_amount, sql_amount, sql_float_amount, sql_utc_month, utc_month, valid_amount
 from ledgerlens.operators.aggregates import exact_mean, first_row_by, top_k
 from ledgerlens.operators.joins import restrict_to
-from ledgerlens.operators.relational import filter_members, join_with_repeats
+from ledgerlens.operators.relational import filter_members, join_with_repeats, sum_double_by, sum_exact_by
 from ledgerlens.plans.prepared import gassed, parsed_amount, timed, valued
 from ledgerlens.sources import tables
 
@@ -42,7 +42,8 @@ def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10, amo
     floating-point totals that also count fractional and exponent values.
     """
     rows, v = parsed_amount(tx, "value", "v", amounts)
-    per_address = rows.select("to_address", v).groupBy("to_address").agg(F.sum("v").alias("total_value"))
+    total = sum_double_by if amounts == "double" else sum_exact_by
+    per_address = total(rows.select("to_address", v), ["to_address"], "v", "total_value")
     listed = restrict_to(per_address, "to_address", contracts, "address")
     return top_k(listed.select(F.col("to_address").alias("address"), "total_value"), k, _by_value_then("address"))
 
@@ -59,6 +60,19 @@ def run_top_contracts_by_value(spark: SparkSession, root: str) -> DataFrame:
     return top_contracts_by_value(tables.transactions(spark, root), tables.contracts(spark, root))
 
 
+TOP_CONTRACTS_BY_FLOAT_VALUE_SQL = f"""
+SELECT to_address AS address, sum({sql_float_amount("value")}) AS total_value
+FROM transactions
+WHERE {sql_float_amount("value")} IS NOT NULL AND to_address IN (SELECT address FROM contracts)
+GROUP BY 1 ORDER BY total_value DESC, address LIMIT 10
+"""
+
+
+def run_top_contracts_by_float_value(spark: SparkSession, root: str) -> DataFrame:
+    """The ranking by floating-point totals, in which fractions and exponents count."""
+    return top_contracts_by_value(tables.transactions(spark, root), tables.contracts(spark, root), amounts="double")
+
+
 def monthly_top3_contracts(tx: DataFrame, contracts: DataFrame, n: int = 3) -> DataFrame:
     """Per month, the ``n`` listed contracts that received the most value, ranked.
 
@@ -182,9 +196,8 @@ def first_transaction_per_contract(tx: DataFrame, contracts: DataFrame) -> DataF
     """For every listed contract, its earliest qualifying transaction: least by
     (block_timestamp, value, gas), then least hash."""
     q = _qualifying(tx, "hash").where(F.col("to_address").isNotNull())
-    first = first_row_by(q, ["to_address"], ["block_timestamp", "value", "gas", "hash"], ["month"])
-    listed = restrict_to(first, "to_address", contracts, "address")
-    return listed.select(F.col("to_address").alias("address"), "hash", "block_timestamp", "value", "gas", "month")
+    first = first_row_by(q, ["to_address"], ["block_timestamp", "value", "gas", "hash"], ["month"], contracts.select("address"))
+    return first.select(F.col("to_address").alias("address"), "hash", "block_timestamp", "value", "gas", "month")
 
 
 FIRST_TRANSACTION_PER_CONTRACT_SQL = f"""
@@ -207,11 +220,9 @@ def top_contracts_first_transaction(tx: DataFrame, contracts: DataFrame, k: int
     value, ties by address. This is what the gas job's top-contracts file
     holds."""
     q = _qualifying(tx).where(F.col("to_address").isNotNull())
-    first = first_row_by(q, ["to_address"], ["block_timestamp", "value", "gas"], ["month"])
-    listed = restrict_to(first, "to_address", contracts, "address").select(
-        F.col("to_address").alias("address"), "value", "gas", "month"
-    )
-    return top_k(listed, k, [F.desc("value"), F.asc("address")])
+    first = first_row_by(q, ["to_address"], ["block_timestamp", "value", "gas"], ["month"], contracts.select("address"))
+    first = first.select(F.col("to_address").alias("address"), "value", "gas", "month")
+    return top_k(first, k, [F.desc("value"), F.asc("address")])
 
 
 TOP_CONTRACTS_FIRST_TRANSACTION_SQL = f"""

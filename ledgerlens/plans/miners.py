@@ -23,6 +23,7 @@ from ledgerlens.functions import (
     valid_amount,
 )
 from ledgerlens.operators.aggregates import share_within, top_k
+from ledgerlens.operators.relational import sum_double_by, sum_exact_by
 from ledgerlens.plans.prepared import distinct_blocks, parsed_amount
 from ledgerlens.sources import tables
 
@@ -36,7 +37,8 @@ def top_miners_by_size(blocks: DataFrame, k: int = 10, amounts: str = "exact") -
     not block count. Ties by miner ascending. ``amounts="double"`` sums
     floating-point sizes, also counting fractional and exponent values."""
     rows, s = parsed_amount(blocks, "size", "s", amounts)
-    per = rows.select("miner", s).groupBy("miner").agg(F.sum("s").alias("total_size"))
+    total = sum_double_by if amounts == "double" else sum_exact_by
+    per = total(rows.select("miner", s), ["miner"], "s", "total_size")
     return top_k(per, k, [F.desc("total_size"), F.asc("miner")])
 
 

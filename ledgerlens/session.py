@@ -97,6 +97,16 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return bool(fs.createNewFile(p))
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store ``text`` as one new UTF-8 file; an existing file is an error."""
+    fs, p = _fs_path(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly under ``folder`` (empty when missing)."""
     fs, p = _fs_path(spark, folder)

@@ -1,6 +1,5 @@
 """Jobs, stored result files and chart tables."""
 
-import glob
 import json
 import os
 
@@ -32,9 +31,7 @@ def test_matches_sql(spark, run, sql, which):
 
 
 def _body(folder, name):
-    files = glob.glob(os.path.join(folder, f"{name}.txt", "part-*"))
-    assert len(files) == 1
-    with open(files[0]) as fh:
+    with open(os.path.join(folder, f"{name}.txt")) as fh:
         return json.loads(fh.read())
 
 

@@ -46,6 +46,8 @@ def test_first_row_and_share(spark):
     df = spark.createDataFrame([("a", 3, "x"), ("a", 1, "y"), ("a", 1, "w"), ("b", 2, "z")], "k string, t long, p string")
     first = {r.k: (r.t, r.p) for r in first_row_by(df, ["k"], ["t"], ["p"]).collect()}
     assert first == {"a": (1, "w"), "b": (2, "z")}
+    listed = spark.createDataFrame([("b",), ("b",), (None,)], "name string")
+    assert [tuple(r) for r in first_row_by(df, ["k"], ["t"], ["p"], listed).collect()] == [("b", 2, "z")]
     s = share_within(df.groupBy("k").count(), "count", []).collect()
     assert abs(sum(r.share for r in s) - 1.0) < 1e-12
 

@@ -11,6 +11,7 @@ QUERIES = {
     "returned": (transfers.run_returned_transfers, transfers.RETURNED_TRANSFERS_SQL),
     "fee burn": (miners.run_daily_fee_burn, miners.DAILY_FEE_BURN_SQL),
     "code families": (contracts.run_contract_code_families, contracts.CONTRACT_CODE_FAMILIES_SQL),
+    "float values": (contracts.run_top_contracts_by_float_value, contracts.TOP_CONTRACTS_BY_FLOAT_VALUE_SQL),
     "campaigns": (scams.run_scam_campaigns, scams.SCAM_CAMPAIGNS_SQL),
 }
 
