@@ -18,7 +18,9 @@ from ledgerlens.functions import has_calendar_time, is_amount, sql_amount, sql_f
 from ledgerlens.operators.aggregates import exact_mean, first_row_by, top_k
 from ledgerlens.operators.joins import restrict_to
 from ledgerlens.operators.relational import filter_members, join_with_repeats, sum_double_by, sum_exact_by
+from ledgerlens.operators.similarity import similar_groups
 from ledgerlens.plans.prepared import gassed, parsed_amount, timed, valued
+from ledgerlens.session import shared_dir
 from ledgerlens.sources import tables
 
 _V = sql_amount("value")
@@ -392,3 +394,40 @@ FROM l LEFT JOIN c ON address = to_address GROUP BY code HAVING count(*) >= 2
 
 def run_contract_code_families(spark: SparkSession, root: str) -> DataFrame:
     return contract_code_families(tables.transactions(spark, root), tables.contracts(spark, root))
+
+
+# --- nearly identical code ----------------------------------------------------------
+
+# Characters of a piece of code, and the share of pieces that similar codes have in common.
+PIECE_LENGTH = 16
+SIMILAR_PERCENT = 80
+
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def contract_code_similarity(contracts: DataFrame) -> DataFrame:
+    """Addresses whose latest code is equal or nearly equal to another's, grouped.
+
+    Codes are compared by their overlapping pieces of ``PIECE_LENGTH`` characters,
+    whatever their case. Each distinct code is compared once, however many
+    addresses share it. Pieces are compared by 64-bit hashes.
+    """
+    code = F.translate(F.max_by("bytecode", "block_number"), _UPPER, _LOWER)
+    latest = contracts.groupBy("address").agg(code.alias("code")).where(F.col("code").isNotNull())
+    latest = latest.select("address", F.sha2("code", 256).alias("id"), "code").checkpoint()
+    pieces = F.regexp_extract_all("code", F.lit(f"(?s)(?=(.{{{PIECE_LENGTH}}}))"), F.lit(1))
+    pieces = F.when(F.length("code") < PIECE_LENGTH, F.array("code")).otherwise(pieces)
+    hashed = F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(piece)))
+    codes = latest.groupBy("id").agg(F.first("code").alias("code")).select("id", hashed.alias("items")).checkpoint()
+    placed = latest.select("address", "id").join(similar_groups(codes, SIMILAR_PERCENT), "id", "left")
+    placed = placed.select("address", "id", F.coalesce("component", "id").alias("component")).checkpoint()
+    groups = placed.groupBy("component").agg(
+        F.min("address").alias("code_group"), F.count(F.lit(1)).alias("n_contracts"), F.countDistinct("id").alias("n_codes")
+    )
+    groups = groups.where(F.col("n_contracts") > 1).checkpoint()
+    return placed.join(groups, "component").select("address", "code_group", "n_contracts", "n_codes")
+
+
+def run_contract_code_similarity(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return contract_code_similarity(tables.contracts(spark, root))
