@@ -14,7 +14,7 @@ per iteration (a change count or a residual) to decide convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import sized_broadcast
@@ -169,3 +169,71 @@ def reach_within(
         frontier = new
     e.unpersist()
     return visited
+
+
+def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst", hub_edges: int = HUB_EDGES) -> DataFrame:
+    """``node, degree, core`` of every node with an undirected edge.
+
+    A node's core number is the greatest k for which it belongs to a set of nodes
+    that all have k neighbours within the set. Starting from the degree, each round
+    lowers a node's number to the greatest k that k of its neighbours still reach;
+    the numbers that no longer change are exact. Neighbours are counted by number
+    first, so a hub is a few rows. Repeated edges and loops add nothing.
+    """
+    shared_dir(edges.sparkSession)
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
+    pairs = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    adj = SpreadEdges(pairs, "a", "b", hub_edges)
+    degrees = adj.edges.groupBy(F.col("b").alias("node")).agg(F.count(F.lit(1)).alias("degree")).checkpoint()
+    cores = degrees.withColumnRenamed("degree", "core")
+    total = None
+    reached = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("core")))
+    while (left := cores.agg(F.sum("core")).first()[0]) != total:
+        total = left
+        seen = adj.with_state(cores.withColumnRenamed("node", "a")).groupBy(F.col("b").alias("node"), "core").agg(F.count(F.lit(1)).alias("n"))
+        cores = seen.withColumn("reached", reached).groupBy("node").agg(F.max(F.least("core", "reached")).alias("core")).checkpoint()
+    adj.unpersist()
+    return degrees.join(cores, "node")
+
+
+def short_cycles(edges: DataFrame) -> DataFrame:
+    """Directed cycles of three and four nodes in each part of a graph.
+
+    ``edges`` has distinct rows ``part, src, dst``. Returns ``part, nodes``, each cycle
+    once, its nodes in order from any of them. Nodes are ranked by their degree.
+    Paths are only laid through the lower node of an edge, so a hub is an end of
+    paths but never joins all its neighbours with each other.
+    """
+    shared_dir(edges.sparkSession)
+    edges = edges.select("part", "src", "dst").where(F.col("src") != F.col("dst"))
+    end = lambda side: edges.select("part", F.col(side).alias("node")).distinct()
+    # Only nodes with edges both in and out lie on cycles.
+    through = end("src").intersect(end("dst")).checkpoint()
+    for side in ("src", "dst"):
+        edges = edges.join(through.withColumnRenamed("node", side), ["part", side], "left_semi")
+    edges = edges.checkpoint()
+    sides = edges.select("part", F.col("src").alias("node")).unionByName(edges.select("part", F.col("dst").alias("node")))
+    degrees = sides.groupBy("part", "node").agg(F.count(F.lit(1)).alias("degree")).checkpoint()
+    ranked = edges
+    for side in ("src", "dst"):
+        rank = degrees.select("part", F.col("node").alias(side), F.struct("degree", "node").alias(f"{side}_rank"))
+        ranked = ranked.join(rank, ["part", side])
+    ranked = ranked.checkpoint()
+
+    into = ranked.select("part", F.col("dst").alias("mid"), F.col("dst_rank").alias("mid_rank"), F.col("src").alias("before"), F.col("src_rank").alias("before_rank"))
+    out = ranked.select("part", F.col("src").alias("mid"), F.col("src_rank").alias("_rank"), F.col("dst").alias("after"), F.col("dst_rank").alias("after_rank"))
+    # Paths before -> mid -> after whose highest node is an end.
+    down = into.where(F.col("before_rank") > F.col("mid_rank")).join(out, ["part", "mid"]).where(F.col("after") != F.col("before"))
+    up = out.where(F.col("after_rank") > F.col("_rank")).join(into, ["part", "mid"]).where(F.col("after") != F.col("before"))
+    closing = edges.select("part", F.col("src").alias("after"), F.col("dst").alias("before"))
+    three = down.where(F.col("after_rank") > F.col("mid_rank")).join(closing, ["part", "after", "before"])
+    first = down.where(F.col("after_rank") < F.col("before_rank")).select(
+        "part", F.col("before").alias("top"), F.col("mid").alias("one"), F.col("after").alias("far")
+    )
+    second = up.where(F.col("before_rank") < F.col("after_rank")).select(
+        "part", F.col("after").alias("top"), F.col("mid").alias("two"), F.col("before").alias("far")
+    )
+    four = first.join(second, ["part", "top", "far"]).where(F.col("one") != F.col("two"))
+    return three.select("part", F.array("before", "mid", "after").alias("nodes")).unionByName(
+        four.select("part", F.array("top", "one", "far", "two").alias("nodes"))
+    )

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_amount, valid_amount
-from ledgerlens.operators.graph import connected_components, pagerank, reach_within
+from ledgerlens.operators.graph import connected_components, core_numbers, pagerank, reach_within
 from ledgerlens.plans.prepared import has_recipient
+from ledgerlens.plans.transfers import value_transfers
 from ledgerlens.session import shared_dir
 from ledgerlens.sources import tables
 
@@ -39,6 +40,17 @@ def run_transfer_graph_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return transfer_graph_pagerank(tables.transactions(spark, root))
 
 
+def transfer_core_numbers(tx: DataFrame) -> DataFrame:
+    """How deep each address sits in the network of value transfers: its number of
+    partners and its core number."""
+    found = core_numbers(value_transfers(tx), "from_address", "to_address")
+    return found.select(F.col("node").alias("address"), F.col("degree").alias("n_partners"), F.col("core").cast("int").alias("core"))
+
+
+def run_transfer_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return transfer_core_numbers(tables.transactions(spark, root))
+
+
 def wallet_components(tx: DataFrame) -> DataFrame:
     """Addresses connected, directly or indirectly, by any transaction: each
     address with its component's least address and the component's size."""

@@ -1,10 +1,12 @@
 """Graph queries against brute-force computations in plain Python."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.graph import SpreadEdges, connected_components, pagerank, reach_within
+from ledgerlens.operators.graph import SpreadEdges, connected_components, core_numbers, pagerank, reach_within
 from ledgerlens.plans import graphs as G
 from ledgerlens.session import shared_dir
 from tests.conftest import assert_same, data_dir, duck
@@ -99,3 +101,32 @@ def test_a_hub_is_spread_over_partitions_with_equal_results(spark):
     seeds = spark.createDataFrame([(0,)], "node long")
     reached = {r.node: r.hops for r in reach_within(edges, seeds, 2, hub_edges=20).collect()}
     assert reached == {0: 0, **{i: 1 for i in range(1, 201)}, 5000: 2}
+
+
+def peel(edges):
+    """Partners and core number of each node, by taking off the node with the fewest partners, one at a time."""
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    degree, core, k = {n: len(m) for n, m in near.items()}, {}, 0
+    while near:
+        node = min(near, key=lambda n: len(near[n]))
+        k = max(k, len(near[node]))
+        core[node] = k
+        for other in near.pop(node):
+            near[other].discard(node)
+    return {n: (degree[n], core[n]) for n in core}
+
+
+def test_core_numbers(spark):
+    draw = random.Random(4)
+    edges = {tuple(draw.sample(range(40), 2)) for _ in range(150)} | {(100 + i, 101 + i) for i in range(12)} | {(0, 200 + i) for i in range(30)}
+    rows = spark.createDataFrame([*edges, (1, 1), (None, 2)], "src long, dst long")
+    assert {r.node: (r.degree, r.core) for r in core_numbers(rows, hub_edges=10).collect()} == peel(edges)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_core_numbers_of_transfers(spark, which):
+    edges = duck(data_dir(which)).execute(f"{G._EDGES_SQL} AND to_address <> from_address AND block_timestamp IS NOT NULL").fetchall()
+    assert {r.address: (r.n_partners, r.core) for r in G.run_transfer_core_numbers(spark, data_dir(which)).collect()} == peel(edges)
