@@ -63,17 +63,21 @@ def run_monthly_address_statements(spark: SparkSession, root: str) -> DataFrame:
     return monthly_address_statements(tables.transactions(spark, root), tables.blocks(spark, root))
 
 
-def value_transfers(tx: DataFrame, *extra: str) -> DataFrame:
-    """Transactions that move value from one address to another, each once."""
+def value_movements(tx: DataFrame, *extra: str) -> DataFrame:
+    """Transactions that move value from one address to another, repeats included."""
     return (
         tx.where(is_amount("value") & has_recipient() & has_calendar_time("block_timestamp"))
         .where(F.col("to_address") != F.col("from_address"))
         .select("hash", "block_hash", "from_address", "to_address", "block_timestamp", "transaction_index", valid_amount("value").alias("value"), *extra)
         .where(F.col("value") > 0)
-        .distinct()
     )
 
 
+def value_transfers(tx: DataFrame, *extra: str) -> DataFrame:
+    """Transactions that move value from one address to another, each once."""
+    return value_movements(tx, *extra).distinct()
+
+
 def returned_transfers(tx: DataFrame) -> DataFrame:
     """Transfers whose recipient pays the sender within a day, with the first
     such return: a later time, or a later position in the same block.

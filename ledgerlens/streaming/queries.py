@@ -3,8 +3,8 @@ delivery jobs.
 
 Every job keeps its progress and operator state in a checkpoint folder, so a
 stopped query restarts where it left off without losing or recounting rows:
-source offsets and state are committed per micro-batch, and the
-``BatchLog`` sink rewrites a replayed batch instead of appending it twice.
+source offsets and state are committed per micro-batch, and a batch that is
+replayed isn't stored twice.
 
 No watermark is set on the aggregations: transactions arrive up to 90 days
 late and late rows must still count. The aggregation state is bounded by the
@@ -14,7 +14,7 @@ states hold one key per block or per alerting transaction.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from ledgerlens.plans.deliveries import TRANSACTION_KEYS, delivered_transactions
 from ledgerlens.schemas import BLOCKS_SCHEMA, TRANSACTION_COLUMNS, TRANSACTIONS_SCHEMA, names
 from ledgerlens.session import results_root
 from ledgerlens.sources import tables
-from ledgerlens.streaming.sinks import BatchLog, stream_table
+from ledgerlens.streaming.sinks import BatchLog, append_to_table, appended_table, stream_table
 
 
 def _start(df: DataFrame, log: BatchLog, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
@@ -146,13 +146,11 @@ def scam_alerts_stream(tx_stream: DataFrame, scams: DataFrame) -> DataFrame:
 
 
 def start_scam_alerts(tx_stream: DataFrame, scams: DataFrame, state_path: str, available_now: bool = True) -> StreamingQuery:
-    q = _start(scam_alerts_stream(tx_stream, scams), BatchLog(f"{state_path}/out"), f"{state_path}/checkpoint", "append", available_now)
-    _run(q, available_now)
-    return q
+    return append_to_table(scam_alerts_stream(tx_stream, scams), state_path, available_now)
 
 
 def scam_alerts_result(spark: SparkSession, state_path: str) -> DataFrame:
-    return BatchLog(f"{state_path}/out").read(spark, ALERT_SCHEMA).drop("batch_id")
+    return appended_table(spark, state_path, ALERT_SCHEMA)
 
 
 # --- delivery ingest -------------------------------------------------------------------------
@@ -195,37 +193,39 @@ def delivery_ingest_result(spark: SparkSession, base: DataFrame, state_path: str
 
 # --- runners over a table folder -------------------------------------------------------------
 
-def _state(spark: SparkSession, name: str) -> str:
-    return f"{results_root(spark)}/streams/{name}-{uuid.uuid4().hex[:12]}"
+def stream_state(spark: SparkSession, name: str, root: str) -> str:
+    """Where the stream ``name`` over ``root`` keeps its progress and results. The
+    next run continues there and reads only files that have arrived since."""
+    return f"{results_root(spark)}/streams/{name}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def run_stream_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
-    state = _state(spark, "monthly_counts")
+    state = stream_state(spark, "monthly_counts", root)
     start_monthly_counts(stream_table(spark, root, TRANSACTIONS_SCHEMA, "transactions*.parquet"), state)
     return monthly_counts_result(spark, state)
 
 
 def run_stream_hourly_gas_price(spark: SparkSession, root: str) -> DataFrame:
-    state = _state(spark, "hourly_gas_price")
+    state = stream_state(spark, "hourly_gas_price", root)
     start_hourly_gas_price(stream_table(spark, root, TRANSACTIONS_SCHEMA, "transactions*.parquet"), state)
     return hourly_gas_price_result(spark, state)
 
 
 def run_stream_daily_miner_blocks(spark: SparkSession, root: str) -> DataFrame:
-    state = _state(spark, "daily_miner_blocks")
+    state = stream_state(spark, "daily_miner_blocks", root)
     start_daily_miner_blocks(stream_table(spark, root, BLOCKS_SCHEMA, "blocks*.parquet"), state)
     return daily_miner_blocks_result(spark, state)
 
 
 def run_stream_scam_alerts(spark: SparkSession, root: str) -> DataFrame:
-    state = _state(spark, "scam_alerts")
+    state = stream_state(spark, "scam_alerts", root)
     tx = stream_table(spark, root, TRANSACTIONS_SCHEMA, "transactions*.parquet")
     start_scam_alerts(tx, tables.scams(spark, root), state)
     return scam_alerts_result(spark, state)
 
 
 def run_stream_delivery_ingest(spark: SparkSession, root: str) -> DataFrame:
-    state = _state(spark, "delivery_ingest")
+    state = stream_state(spark, "delivery_ingest", root)
     lines_schema = tables.export_lines(spark, root).schema
     start_delivery_ingest(stream_table(spark, root, lines_schema, "export_lines*.parquet"), state)
     return delivery_ingest_result(spark, tables.transactions(spark, root), state)

@@ -1,9 +1,11 @@
-"""Streaming sources and an exactly-once batch log sink.
+"""Streaming sources and sinks that store each batch once.
 
 ``stream_table`` reads a folder of Parquet files as a stream; new files
 dropped into the folder are picked up by the next micro-batch.
 
-``BatchLog`` is a ``foreachBatch`` sink that logs every micro-batch once. Each
+Streams whose rows are final are appended to a table by Spark's own file sink
+(``append_to_table``). ``BatchLog`` serves streams that update earlier results. It
+is a ``foreachBatch`` sink that logs every micro-batch once. Each
 attempt writes to a new folder and is entered in the log by a marker file when it
 is complete. If a batch is replayed after a failure (Structured Streaming re-runs
 the last uncommitted batch with the same id and the same data), a batch that has
@@ -18,9 +20,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerlens.session import create_marker, list_names
+from ledgerlens.session import create_marker, list_names, path_exists
 
 
 def stream_table(
@@ -40,6 +43,22 @@ def stream_table(
     return reader.parquet(f"{folder}/{pattern}" if pattern else folder)
 
 
+def append_to_table(rows: DataFrame, state_path: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table under ``state_path``, each batch once."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{state_path}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start(f"{state_path}/table")
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def appended_table(spark: SparkSession, state_path: str, schema: StructType | str) -> DataFrame:
+    """The rows appended so far; none before the first batch."""
+    path = f"{state_path}/table"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 class BatchLog:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
