@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_amount, valid_amount
+from ledgerlens.operators.communities import communities
 from ledgerlens.operators.graph import connected_components, core_numbers, pagerank, reach_within
 from ledgerlens.plans.prepared import has_recipient
 from ledgerlens.plans.transfers import value_transfers
@@ -51,6 +52,19 @@ def run_transfer_core_numbers(spark: SparkSession, root: str) -> DataFrame:
     return transfer_core_numbers(tables.transactions(spark, root))
 
 
+def transfer_communities(tx: DataFrame) -> DataFrame:
+    """Groups of addresses that mostly pay each other: each address with its
+    community's least address and size. Every transfer between two addresses counts."""
+    found = communities(value_transfers(tx), "from_address", "to_address").checkpoint()
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("size")).checkpoint()
+    return found.join(sizes, "community").select(F.col("node").alias("address"), "community", "size")
+
+
+def run_transfer_communities(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)
+    return transfer_communities(tables.transactions(spark, root))
+
+
 def wallet_components(tx: DataFrame) -> DataFrame:
     """Addresses connected, directly or indirectly, by any transaction: each
     address with its component's least address and the component's size."""

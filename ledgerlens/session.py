@@ -9,8 +9,9 @@ object store, never a machine-local temporary folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a ledger job wants on any cluster: adaptive execution re-plans joins
 # and coalesces or splits shuffle partitions from runtime sizes, which also
@@ -74,6 +75,29 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+class WorkFolder:
+    """Intermediate tables of one long loop, in the shared folder.
+
+    ``keep`` stores a DataFrame and reads it back. That cuts the lineage as a
+    checkpoint does, and the planner learns the table's true size: estimates of
+    checkpointed joins multiply from round to round. ``clear`` removes the tables;
+    anything still needed must be stored elsewhere by then.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.path = f"{shared_dir(spark)}/work-{uuid.uuid4().hex}"
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        fs, p = _fs_path(self.spark, self.path)
+        fs.delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
