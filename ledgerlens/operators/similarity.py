@@ -4,8 +4,9 @@ Two sets that share most of their items also share one of their rarest, so only
 sets with a common item among those are compared. A family of near copies shares
 all its items and would still give every pair; it is first joined by comparing
 each set with one leader for each rare item. Afterwards only sets of different
-groups are compared, so the work grows with the borders between groups, not with
-the square of a family.
+groups are compared. A tight family thus costs little; sets that share rare items
+with a large family but are similar to few of its members are still compared with
+all of them.
 """
 
 from __future__ import annotations
@@ -54,10 +55,12 @@ def similar_groups(sets: DataFrame, percent: int = 80) -> DataFrame:
     shared_dir(sets.sparkSession)
     sets = sets.select("id", "items").where(F.size("items") > 0)
     rare = _rare_items(sets, percent).checkpoint()
-    leaders = rare.groupBy("item").agg(F.min(F.struct("id", "size")).alias("leader")).checkpoint()
+    # A random leader for each item: a set that is unlike one of its leaders is like another.
+    leaders = rare.groupBy("item").agg(F.min_by(F.struct("id", "size"), F.xxhash64("id", "item")).alias("leader")).checkpoint()
     fits = lambda a, b: (100 * F.least(a, b) >= percent * F.greatest(a, b))
-    led = rare.join(leaders, "item").where((F.col("id") > F.col("leader.id")) & fits(F.col("size"), F.col("leader.size")))
-    links = _confirmed(led.select(F.col("leader.id").alias("a"), F.col("id").alias("b")), sets, percent).checkpoint()
+    led = rare.join(leaders, "item").where((F.col("id") != F.col("leader.id")) & fits(F.col("size"), F.col("leader.size")))
+    pairs = led.select(F.least("leader.id", "id").alias("a"), F.greatest("leader.id", "id").alias("b"))
+    links = _confirmed(pairs, sets, percent).checkpoint()
     groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
 
     placed = rare.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component").checkpoint()

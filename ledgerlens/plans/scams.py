@@ -261,10 +261,13 @@ def scam_status_income(tx: DataFrame, scams: DataFrame) -> DataFrame:
     per_status_address = joined.groupBy("status", "to_address").agg(
         F.max("n").alias("n"), F.max("tv").alias("tv"), F.collect_set("id").alias("ids")
     )
-    return per_status_address.groupBy("status").agg(
-        F.sum("n").alias("n_transactions"),
-        F.sum("tv").alias("total_value"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("ids")))).cast("bigint").alias("n_scams"),
+    # An address's income stays with the first scam that lists it, so ids can be counted apart.
+    listings = per_status_address.select("status", "n", "tv", F.posexplode_outer("ids").alias("at", "id"))
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    return listings.groupBy("status").agg(
+        F.sum(F.when(first, F.col("n"))).alias("n_transactions"),
+        F.sum(F.when(first, F.col("tv"))).alias("total_value"),
+        F.countDistinct("id").alias("n_scams"),
     )
 
 
