@@ -25,12 +25,17 @@ MODULES = [
     "ledgerlens.plans.senders",
     "ledgerlens.plans.quality",
     "ledgerlens.plans.transfers",
+    "ledgerlens.plans.fees",
     "ledgerlens.plans.deliveries",
+    "ledgerlens.plans.restatements",
     "ledgerlens.plans.graphs",
+    "ledgerlens.plans.rings",
+    "ledgerlens.plans.taint",
     "ledgerlens.plans.reports",
     "ledgerlens.plans.jobs",
     "ledgerlens.plans.models",
     "ledgerlens.streaming.queries",
+    "ledgerlens.streaming.forwards",
 ]
 
 
