@@ -23,7 +23,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.session import shared_dir
@@ -32,6 +32,8 @@ VERSION = "WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The records of one batch hold about this many bytes.
 BATCH_BYTES = 8 << 20
+# Spark reads an archive as one value of at most 2 GiB: 200 kB a record, compressed.
+ARCHIVE_RECORDS = 10_000
 
 RECORD = "record_id string, uri string, ip string, captured string, http_header binary, payload binary, payload_digest string"
 ENTRY = "record_id string, type string, refers_to string, uri string, captured string, http_header string, payload_bytes long, payload_digest string"
@@ -104,14 +106,16 @@ def read_arc(archives: DataFrame) -> DataFrame:
     return archives.select("content").mapInArrow(_arc_records, RECORD)
 
 
-def revisits(records: DataFrame) -> DataFrame:
+def revisits(records: DataFrame, order: Column | None = None) -> DataFrame:
     """``record_id, refers_to, refers_uri, refers_captured`` of records whose payload a later one repeats.
 
-    Of equal times the greater identifier counts as later.
+    ``order`` tells which record is later, by default the time of capture. Of equal
+    ones the greater identifier counts as later.
     """
-    narrow = records.select("record_id", "uri", "captured", "payload_digest")
+    order = F.col("captured") if order is None else order
+    narrow = records.select("record_id", "uri", "captured", "payload_digest", order.alias("order"))
     latest = narrow.groupBy("payload_digest").agg(
-        F.max(F.struct("captured", "record_id", "uri")).alias("latest"), F.count(F.lit(1)).alias("n")
+        F.max(F.struct("order", "record_id", "uri", "captured")).alias("latest"), F.count(F.lit(1)).alias("n")
     )
     repeated = latest.where("n > 1").select("payload_digest", "latest")
     found = narrow.join(repeated, "payload_digest").where(F.col("record_id") != F.col("latest.record_id"))
@@ -158,12 +162,12 @@ def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(rendered, pa.binary())], names=["record"])
 
 
-def write_warc(records: DataFrame, folder: str) -> None:
-    """Write ARC records as WARC archives under the new ``folder``."""
-    known = records.join(revisits(records), "record_id", "left")
+def write_warc(records: DataFrame, folder: str, order: Column | None = None) -> None:
+    """Write ARC records as WARC archives of up to ``ARCHIVE_RECORDS`` records under the new ``folder``."""
+    known = records.join(revisits(records, order), "record_id", "left")
     # The text writer ends each record with the line feed that it lacks.
     rendered = known.mapInArrow(_rendered, "record binary").select(F.col("record").cast("string"))
-    rendered.write.option("compression", "gzip").text(folder)
+    rendered.write.option("compression", "gzip").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder)
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -221,9 +225,13 @@ def read_warc(spark, folder: str) -> DataFrame:
     return files.select("content").mapInArrow(_entries, ENTRY)
 
 
-def convert_archives(archives: DataFrame) -> DataFrame:
-    """Convert ARC files to WARC in the session's shared folder and read the result back."""
+def convert_archives(archives: DataFrame, order: Column | None = None) -> DataFrame:
+    """Convert ARC files to WARC in the session's shared folder and read the result back.
+
+    ``order``, over the columns of :func:`read_arc`, tells which of several records
+    with one payload keeps it: the last. By default that is the one captured last.
+    """
     spark = archives.sparkSession
     folder = f"{shared_dir(spark)}/warc-{uuid.uuid4().hex}"
-    write_warc(read_arc(archives), folder)
+    write_warc(read_arc(archives), folder, order)
     return read_warc(spark, folder)
