@@ -142,12 +142,15 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     replaced.
     """
     docs = docs.drop("n_dropped")
-    found = boilerplate_lines(docs).select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "dropped")
-    joined = docs.join(found, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
-    kept = F.expr("array_join(filter(split(text, '\\n'), (line, i) -> not array_contains(dropped, i)), '\\n')")
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept)
+    # Longer than any column of the documents, so these names are free.
+    mark = "_" * max(map(len, docs.columns))
+    found = boilerplate_lines(docs).toDF(f"id{mark}", f"version{mark}", f"dropped{mark}")
+    joined = docs.join(found, (docs["doc_id"] == F.col(f"id{mark}")) & (F.xxhash64(docs["text"]) == F.col(f"version{mark}")), "left")
+    dropped = F.col(f"dropped{mark}")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(dropped, i)), "\n")
+    text = F.when(dropped.isNull(), F.col("text")).otherwise(kept)
     columns = [text.alias("text") if c == "text" else joined[c] for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"))
+    return joined.select(*columns, F.coalesce(F.size(dropped), F.lit(0)).alias("n_dropped"))
 
 
 def run_drop_boilerplate(spark, root: str) -> DataFrame:

@@ -81,6 +81,7 @@ def log_odds(clean: np.ndarray, toxic: np.ndarray, corpus: np.ndarray) -> np.nda
 def extreme_value_rate(scores: np.ndarray, share: np.ndarray) -> float:
     """The positive root of ``sum(share * exp(rate * score)) == 1``."""
     low, high = 0.0, 1.0
+    scores = scores.astype(np.float64)
     excess = lambda r: float(share @ np.exp(np.minimum(r * scores, 500))) - 1
     if not (share[scores > 0] > 0).any():
         return high
@@ -183,6 +184,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     and of repeated labels of a document the larger counts. Without toxic or
     without clean examples every text scores alike.
     """
+    docs = docs.select("doc_id", "text")
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("_toxic")
     )

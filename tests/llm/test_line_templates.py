@@ -81,6 +81,16 @@ def test_long_passage_of_few_documents(spark):
     assert kept_lines(spark, ["\n".join([*lines, passage]) for lines in own]) == own
 
 
+def test_columns_with_clashing_names(spark):
+    rng = random.Random(7)
+    own = [[prose(rng), "One line that all of these pages share", prose(rng)] for _ in range(60)]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(own)], "doc_id long, text string")
+    clashing = ["_id", "_version", "dropped", "version", "line_no", "n_dropped"]
+    found = drop_boilerplate(docs.selectExpr("*", *(f"'x' as {c}" for c in clashing)))
+    assert found.columns == ["doc_id", "text", *clashing]
+    assert {(r.text, r.dropped, r.n_dropped) for r in found.collect()} == {(f"{a}\n{b}", "x", 1) for a, _, b in own}
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d", "x"), (1, None, None), (2, "", "x"), (2, "", "x"), (3, "\n\n", "x"), (4, "a " * 5000, "x")]
     got = drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm.toxicity import fit_toxicity, held_out, maximal_segments, score_documents, toxicity_scores
 
@@ -49,7 +50,7 @@ def test_held_out_documents(spark):
 
 
 def test_without_labels_and_with_clashing_columns(spark):
-    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, None, None)], "doc_id long, text string, score string")
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, None, None)], "doc_id long, text string, score string").withColumn("_toxic", F.lit("x"))
     labels = spark.createDataFrame([(1, None), (None, 1), (7, 1)], "doc_id long, toxic int")
     scored = score_documents(docs, fit_toxicity(docs, labels))
     assert scored.count() == 3 and scored.schema["score"].dataType.simpleString() == "double"
