@@ -20,8 +20,12 @@ from ledgerlens.session import shared_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~toxicity.held_out("doc_id"))
-    scored = toxicity.score_documents(docs, toxicity.fit_toxicity(docs, labels))
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(*docs.columns)
+    # Scoring replaces columns of its own names; the documents' own are kept aside.
+    mark = "_" * max(map(len, docs.columns))
+    aside = {c: f"{c}{mark}" for c in docs.columns if c.lower() in toxicity.ADDED}
+    scored = toxicity.score_documents(docs.withColumnsRenamed(aside), toxicity.fit_toxicity(docs, labels))
+    kept = scored.where(F.col("score") < toxicity.THRESHOLD)
+    return kept.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
