@@ -11,15 +11,16 @@ How links are found:
 2. Each of ``TREES`` independent trees branches the documents by chosen
    minwise tokens: documents stay together while their least shingle under
    the level's hash agrees, ``DEPTH`` levels deep.
-3. Every node is compared exhaustively on sketches. A node above ``NODE_LIMIT``
-   documents is dealt into blocks and every pair of blocks is one group, so a
-   large family costs more groups but loses no pair. Sketches only gather
-   documents that may be linked into candidate clusters; the bar is four
-   standard errors below the threshold.
-4. Each cluster is compared exhaustively on full shingle sets. A cluster above
-   ``BLOCK`` documents is dealt into blocks and every pair of blocks is one
-   task, so no task holds an unbounded cluster. Tasks emit a spanning forest
-   of the confirmed links, never all pairs.
+3. Nodes are compared on sketches, which only gather documents that may be linked
+   into candidate clusters; the bar is four standard errors below the threshold.
+4. Clusters are compared on full shingle sets. Tasks emit a spanning forest of the
+   confirmed links, never all pairs.
+
+Nodes and clusters of any size lose no pair and no task holds an unbounded one:
+they are dealt into blocks. Neighbouring blocks are compared first, which joins a
+family of near copies at two rows a document. Then only documents that are still
+outside the largest piece are compared with all others. So work grows with the
+square of a group only where most of its documents are alike but not linked.
 
 A pair at similarity ``s`` meets in one tree with probability ``s ** 3``, so
 16 trees miss a pair at 0.85 about twice in ten million.
@@ -27,7 +28,7 @@ A pair at similarity ``s`` meets in one tree with probability ``s ** 3``, so
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +137,7 @@ def _node_links(similarity: float):
     need = _TOKENS * (similarity - 4 * (similarity * (1 - similarity) / _TOKENS) ** 0.5)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, "node"):
+        for table, bounds in whole_groups(batches, "cell"):
             ids = table.column("doc_id").to_numpy()
             joined = b"".join(table.column("sketch").to_pylist())
             sketches = np.frombuffer(joined, np.uint8).reshape(len(ids), _TOKENS)
@@ -151,31 +152,56 @@ def _node_links(similarity: float):
     return compare
 
 
-def _block_pairs(members: DataFrame, member: str, group: str, name: str) -> DataFrame:
-    """``doc_id`` and ``name``, one row for every pair of blocks that a member's block is in.
+def _cells(members: DataFrame, others: str) -> DataFrame:
+    """``doc_id, cell``: one row for each of the ``others``, the blocks that a member's block meets."""
+    pairs = members.withColumn("other", F.explode(F.expr(others)))
+    return pairs.select("doc_id", F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
 
-    Members of a group are dealt to its ``blocks``; any two of them meet.
-    """
-    at = members.withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")))
-    others = F.expr("filter(sequence(0L, blocks - 1), b -> blocks = 1 or b != block)")
-    return at.withColumn("other", F.explode(others)).select(
-        F.col(member).alias("doc_id"), F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other")).alias(name)
-    )
 
+def _pieces(members: DataFrame, size: int, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node, component``: documents that links between members of one group connect.
 
-def _candidate_edges(classes: DataFrame, similarity: float) -> DataFrame:
-    """Edges that gather possibly linked documents into clusters."""
-    at = classes.select("doc_id", F.explode("paths").alias("path"))
-    shared = at.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    blocks = F.when(F.col("size") > NODE_LIMIT, F.ceil(2 * F.col("size") / NODE_LIMIT)).otherwise(1)
-    met = at.join(shared.select("path", blocks.cast("long").alias("blocks")), "path")
-    nodes = _block_pairs(met, "doc_id", "path", "node").join(classes.select("doc_id", "sketch"), "doc_id")
-    return (
-        nodes.repartition("node")
-        .sortWithinPartitions("node")
-        .mapInArrow(_node_links(similarity), "src long, dst long")
-        .distinct()
-    )
+    ``members`` has ``doc_id, group``; ``links`` compares the documents of each cell
+    (``doc_id, cell``). A group is dealt into blocks of ``size``, and each block meets
+    its two neighbours, which joins a family of any size at two rows a document.
+    Where a group has blocks that did not meet, only links between different pieces
+    can be missing. So the documents outside its largest piece then meet all others,
+    and those inside don't meet each other again.
+    """
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    dealt = members.join(sizes.select("group", F.ceil(F.col("n") / size).alias("blocks")), "group")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "group"), F.col("blocks"))).checkpoint()
+    ring = "array_distinct(array(pmod(block + 1, blocks), pmod(block - 1, blocks)))"
+    near = links(_cells(dealt, ring)).checkpoint()
+    pieces = connected_components(near)
+    wide = dealt.where("blocks > 3")
+    if wide.isEmpty():
+        return pieces
+    piece = F.coalesce("component", "doc_id").alias("piece")
+    wide = wide.join(pieces, wide["doc_id"] == pieces["node"], "left").select("doc_id", "group", piece).checkpoint()
+    held = wide.groupBy("group", "piece").agg(F.count(F.lit(1)).alias("n"))
+    held = held.groupBy("group").agg(F.max(F.struct("n", "piece")).alias("main"), F.sum("n").alias("n"))
+    outside = held.where("n > main.n").select(
+        "group", "main.piece", F.ceil((F.col("n") - F.col("main.n")) / size).alias("rest"), F.ceil(F.col("main.n") / size).alias("blocks")
+    ).checkpoint()
+    if outside.isEmpty():
+        return pieces
+    left = wide.withColumnRenamed("piece", "own").join(outside, "group")
+    at = F.xxhash64("doc_id", "group")
+    block = F.when(F.col("own") == F.col("piece"), F.col("rest") + F.pmod(at, F.col("blocks"))).otherwise(F.pmod(at, F.col("rest")))
+    met = "if(block < rest, filter(sequence(0L, rest + blocks - 1), b -> b != block), sequence(0L, rest - 1))"
+    far = links(_cells(left.withColumn("block", block), met))
+    return connected_components(near.unionByName(far).checkpoint())
+
+
+def _candidate_clusters(classes: DataFrame, similarity: float) -> DataFrame:
+    """Clusters of possibly linked documents (``node, component``)."""
+
+    def links(cells: DataFrame) -> DataFrame:
+        nodes = cells.join(classes.select("doc_id", "sketch"), "doc_id").repartition("cell").sortWithinPartitions("cell")
+        return nodes.mapInArrow(_node_links(similarity), "src long, dst long").distinct()
+
+    return _pieces(classes.select("doc_id", F.explode("paths").alias("group")), NODE_LIMIT // 2, links)
 
 
 def _confirmed(percent: int):
@@ -218,21 +244,20 @@ def _exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return 100 * both >= percent * either
 
 
-def _links(clusters: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links inside clusters (``node, component``), as a spanning forest per task."""
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    cells = _block_pairs(clusters.join(sizes, "component"), "node", "component", "cell")
+def _linked_components(clusters: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Components of the confirmed links inside clusters (``node, component``)."""
+    members = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     # Only clustered documents are moved: a semi join drops the others in the scan
     # where the cluster table is proven small.
-    wanted = sized_broadcast(clusters.select(F.col("node").alias("doc_id")))
+    wanted = sized_broadcast(members.select("doc_id"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (
-        cells.join(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id")
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(_confirmed(percent), "src long, dst long")
-        .distinct()
-    )
+    texts = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+
+    def links(cells: DataFrame) -> DataFrame:
+        held = cells.join(texts, "doc_id").repartition("cell").sortWithinPartitions("cell")
+        return held.mapInArrow(_confirmed(percent), "src long, dst long").distinct()
+
+    return _pieces(members, BLOCK, links)
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -255,8 +280,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = THRESHOLD_PERCENT)
     first = sets.where(named).groupBy(*fingerprint).agg(F.min("doc_id").alias("first_id"))
     standing = first.select(F.col("first_id").alias("doc_id"), *fingerprint)
     classes = features.join(standing, ["doc_id", *fingerprint], "left_semi").dropDuplicates(["doc_id"]).checkpoint()
-    clusters = connected_components(_candidate_edges(classes, percent / 100).checkpoint())
-    components = connected_components(_links(clusters, docs, percent).checkpoint())
+    components = _linked_components(_candidate_clusters(classes, percent / 100), docs, percent)
     component = first.join(components, first["first_id"] == components["node"], "left").select(
         *fingerprint, F.coalesce("component", "first_id").alias("component_id")
     )

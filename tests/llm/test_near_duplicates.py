@@ -94,3 +94,25 @@ def test_empty_table_repeated_ids_and_missing_ids(spark):
     rows = [(4, "a b c", "s"), (4, "a b c", "s"), (None, "a b c", None), (9, "A  b c", "s")]
     got = nd.near_duplicate_components(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or -1, r.component_id, r.kept) for r in got) == [(-1, 4, False), (4, 4, True), (4, 4, True), (9, 4, False)]
+
+
+def test_large_family_moves_each_document_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK", 10)
+    cells, moved = nd._cells, []
+
+    def counted(members, others):
+        found = cells(members, others).checkpoint()
+        moved.append(found.count())
+        return found
+
+    monkeypatch.setattr(nd, "_cells", counted)
+    base = [f"t{i}" for i in range(200)]
+    texts = [base[:i] + [f"e{i}"] + base[i + 1 :] for i in range(200)]
+    # Linked with a few members of the family only.
+    texts += [texts[7][:-14] + [f"x{k}" for k in range(14)], texts[9][14:]]
+    rows = [(i, " ".join(text), "s") for i, text in enumerate(texts)]
+    cluster = spark.createDataFrame([(i, 0) for i in range(len(rows))], "node long, component long")
+    got = dict(nd._linked_components(cluster, spark.createDataFrame(rows, SCHEMA), 85).collect())
+    assert {i: got.get(i, i) for i in range(len(rows))} == {i: component for i, (_, component, _) in brute_force(rows, 85).items()}
+    # Two rows a document, and some for the few documents outside the family.
+    assert sum(moved) < 4 * len(rows)
