@@ -5,11 +5,14 @@ aggregate. A hub (one contract can receive a tenth of all transfers) has its
 edges dealt to several partitions, and only its one row of state is copied to
 each of them; joins on labels read both sides straight from storage, so that
 adaptive execution can split the label of a giant component. Per-node state is
-written with a reliable ``checkpoint()``: a lost executor costs at most one
-iteration, and the logical plan stays one iteration deep (each iteration reads
-the previous state twice, so an uncut plan would double in size every iteration
-and planning would soon dominate). The driver only receives one or two numbers
-per iteration (a change count or a residual) to decide convergence.
+stored in the shared folder: a lost executor costs at most one iteration, and the
+logical plan stays one iteration deep (each iteration reads the previous state
+twice, so an uncut plan would double in size every iteration and planning would
+soon dominate). Where an iteration joins the state with itself, it is stored as a
+table and not as a checkpoint: a checkpoint keeps the planner's size estimate, and
+that number's length would double with every join until it filled the driver's
+memory. The driver only receives one or two numbers per iteration (a change count
+or a residual) to decide convergence.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import sized_broadcast
-from ledgerlens.session import shared_dir
+from ledgerlens.session import WorkFolder, shared_dir
 
 
 # Edges of one node that stay together in a partition; a node with more is a hub.
@@ -67,25 +70,28 @@ def connected_components(
     diameter for typical graphs. Returns ``node, component``; raises rather
     than return unfinished labels if ``max_iter`` rounds do not suffice.
     """
-    shared_dir(edges.sparkSession)
+    work = WorkFolder(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     adj = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
     adj = SpreadEdges(adj, "a", "b", hub_edges)
     nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = work.keep(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iter):
         neighbours = adj.with_state(labels.withColumnRenamed("node", "a")).select(
             F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
         )
         own = labels.select("node", "label", F.col("label").alias("_old"))
         best = own.unionByName(neighbours).groupBy("node").agg(F.min("label").alias("label"), F.min("_old").alias("_old"))
-        best = best.checkpoint()
+        best = work.keep(best)
         if best.where(F.col("label") != F.col("_old")).isEmpty():
             adj.unpersist()
-            return best.select("node", F.col("label").alias("component"))
+            found = best.select("node", F.col("label").alias("component")).checkpoint()
+            work.clear()
+            return found
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("_next"))
-        labels = best.join(parent, "label").select("node", F.col("_next").alias("label")).checkpoint()
+        labels = work.keep(best.join(parent, "label").select("node", F.col("_next").alias("label")))
     adj.unpersist()
+    work.clear()
     raise RuntimeError(f"components did not converge in {max_iter} rounds")
 
 

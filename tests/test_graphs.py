@@ -130,3 +130,11 @@ def test_core_numbers(spark):
 def test_core_numbers_of_transfers(spark, which):
     edges = duck(data_dir(which)).execute(f"{G._EDGES_SQL} AND to_address <> from_address AND block_timestamp IS NOT NULL").fetchall()
     assert {r.address: (r.n_partners, r.core) for r in G.run_transfer_core_numbers(spark, data_dir(which)).collect()} == peel(edges)
+
+
+def test_component_search_keeps_the_planners_size_estimate_small(spark):
+    path = spark.range(40).selectExpr("id AS src", "id + 1 AS dst")
+    found = connected_components(path)
+    assert {r.component for r in found.collect()} == {0}
+    # Its length used to double in every round.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
