@@ -58,6 +58,20 @@ class SpreadEdges:
         self.edges.unpersist()
 
 
+def numbered(edges: DataFrame, work: WorkFolder, src: str, dst: str) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with a number in place of each end's name, and ``name, node`` of all ends.
+
+    Loops move the ends in every round, and a number is a fifth of an address. It is
+    the name's hash, under the first seed that gives no two names the same one.
+    """
+    names = edges.select(F.explode(F.array(src, dst)).alias("name")).where(F.col("name").isNotNull()).distinct()
+    names, seed = work.keep(names), 0
+    number = lambda name: F.when(F.col(name).isNotNull(), F.xxhash64(name, F.lit(seed)))
+    while not names.groupBy(number("name")).count().where("count > 1").isEmpty():
+        seed += 1
+    return edges.withColumns({src: number(src), dst: number(dst)}), names.withColumn("node", number("name"))
+
+
 def connected_components(
     edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 1000, hub_edges: int = HUB_EDGES
 ) -> DataFrame:
@@ -186,9 +200,10 @@ def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst", hub_edges
     the numbers that no longer change are exact. Neighbours are counted by number
     first, so a hub is a few rows. Repeated edges and loops add nothing.
     """
-    shared_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    pairs = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    work = WorkFolder(edges.sparkSession)
+    e = edges.where(F.col(src) != F.col(dst)).select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).distinct()
+    e, names = numbered(work.keep(e), work, "a", "b")
+    pairs = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
     adj = SpreadEdges(pairs, "a", "b", hub_edges)
     degrees = adj.edges.groupBy(F.col("b").alias("node")).agg(F.count(F.lit(1)).alias("degree")).checkpoint()
     cores = degrees.withColumnRenamed("degree", "core")
@@ -199,7 +214,9 @@ def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst", hub_edges
         seen = adj.with_state(cores.withColumnRenamed("node", "a")).groupBy(F.col("b").alias("node"), "core").agg(F.count(F.lit(1)).alias("n"))
         cores = seen.withColumn("reached", reached).groupBy("node").agg(F.max(F.least("core", "reached")).alias("core")).checkpoint()
     adj.unpersist()
-    return degrees.join(cores, "node")
+    found = names.join(degrees.join(cores, "node"), "node").select(F.col("name").alias("node"), "degree", "core").checkpoint()
+    work.clear()
+    return found
 
 
 def short_cycles(edges: DataFrame) -> DataFrame:

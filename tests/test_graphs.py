@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.graph import SpreadEdges, connected_components, core_numbers, pagerank, reach_within
+from ledgerlens.operators.graph import SpreadEdges, connected_components, core_numbers, numbered, pagerank, reach_within
 from ledgerlens.plans import graphs as G
-from ledgerlens.session import shared_dir
+from ledgerlens.session import WorkFolder, shared_dir
 from tests.conftest import assert_same, data_dir, duck
 
 
@@ -138,3 +138,14 @@ def test_component_search_keeps_the_planners_size_estimate_small(spark):
     assert {r.component for r in found.collect()} == {0}
     # Its length used to double in every round.
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
+
+
+def test_numbered_edges_are_the_same_graph_without_names(spark):
+    named = [("0xa", "0xb"), ("0xb", "0xc"), ("0xa", "0xc"), ("0xc", None)]
+    work = WorkFolder(spark)
+    edges, names = numbered(spark.createDataFrame(named, "src string, dst string"), work, "src", "dst")
+    assert dict(edges.dtypes) == {"src": "bigint", "dst": "bigint"}
+    name = {r.node: r.name for r in names.collect()} | {None: None}
+    assert len(name) == 4
+    assert sorted((name[r.src], name[r.dst] or "") for r in edges.collect()) == sorted((a, b or "") for a, b in named)
+    work.clear()
