@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.graph import HUB_EDGES, SpreadEdges, connected_components
+from ledgerlens.operators.graph import HUB_EDGES, SpreadEdges, connected_components, numbered
 from ledgerlens.session import WorkFolder
 
 # Rounds of moves on one graph, ended early after two that gain less than GAIN.
@@ -78,12 +78,16 @@ def communities(edges: DataFrame, src: str = "src", dst: str = "dst", weight: st
     work = WorkFolder(edges.sparkSession)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     pairs = edges.where(F.col(src) != F.col(dst)).groupBy(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b"))
-    graph = work.keep(pairs.agg(F.sum(w).alias("w")))
+    graph, names = numbered(work.keep(pairs.agg(F.sum(w).alias("w"))), work, "a", "b")
+    # Numbers are ordered otherwise than names; each pair stays listed once.
+    graph = work.keep(graph.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "w"))
     total = graph.agg(F.sum("w")).first()[0]
     nodes = graph.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     placed = work.keep(nodes.withColumn("label", F.col("node")))
     if not total:
-        return placed.withColumnRenamed("label", "community")
+        found = names.select(F.col("name").alias("node"), F.col("name").alias("community")).checkpoint()
+        work.clear()
+        return found
     reached = -1.0
     for _ in range(PASSES):
         placed, value = _moved(graph, placed, total, hub_edges, work)
@@ -104,6 +108,8 @@ def communities(edges: DataFrame, src: str = "src", dst: str = "dst", weight: st
         inner = inner.join(placed.select(F.col("node").alias(end), F.col("label").alias(f"_{end}")), end)
     # What a community's own edges don't connect is better off apart.
     parts = connected_components(inner.where(F.col("_a") == F.col("_b")), "a", "b", hub_edges=hub_edges)
-    found = nodes.join(parts, "node", "left").select("node", F.coalesce("component", "node").alias("community")).checkpoint()
+    found = work.keep(names.join(parts, "node", "left").select("name", F.coalesce("component", "node").alias("part")))
+    least = work.keep(found.groupBy("part").agg(F.min("name").alias("community")))
+    found = found.join(least, "part").select(F.col("name").alias("node"), "community").checkpoint()
     work.clear()
     return found
