@@ -17,7 +17,9 @@ or a residual) to decide convergence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import sized_broadcast
@@ -219,44 +221,40 @@ def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst", hub_edges
     return found
 
 
-def short_cycles(edges: DataFrame) -> DataFrame:
+def short_cycles(edges: DataFrame, fits: Callable[[list[Column]], Column]) -> DataFrame:
     """Directed cycles of three and four nodes in each part of a graph.
 
-    ``edges`` has distinct rows ``part, src, dst``. Returns ``part, nodes``, each cycle
-    once, its nodes in order from any of them. Nodes are ranked by their degree.
-    Paths are only laid through the lower node of an edge, so a hub is an end of
-    paths but never joins all its neighbours with each other.
+    ``edges`` has one row for each ``part, src, dst``, with a column ``span``. ``fits``
+    gets the spans along a cycle and tells whether to keep it. Returns ``part, nodes``,
+    each cycle once, its nodes in order from any of them. Nodes are ranked by their
+    degree. Paths are only laid through the lower node of an edge, so a hub is an end
+    of paths but never joins all its neighbours with each other.
     """
     shared_dir(edges.sparkSession)
-    edges = edges.select("part", "src", "dst").where(F.col("src") != F.col("dst"))
-    end = lambda side: edges.select("part", F.col(side).alias("node")).distinct()
+    edges = edges.select("part", "src", "dst", "span").where(F.col("src") != F.col("dst")).checkpoint()
     # Only nodes with edges both in and out lie on cycles.
-    through = end("src").intersect(end("dst")).checkpoint()
-    for side in ("src", "dst"):
-        edges = edges.join(through.withColumnRenamed("node", side), ["part", side], "left_semi")
-    edges = edges.checkpoint()
-    sides = edges.select("part", F.col("src").alias("node")).unionByName(edges.select("part", F.col("dst").alias("node")))
-    degrees = sides.groupBy("part", "node").agg(F.count(F.lit(1)).alias("degree")).checkpoint()
+    ends = edges.select("part", F.inline(F.array(*(F.struct(F.col(side).alias("node"), F.lit(out).alias("out")) for side, out in (("src", 1), ("dst", 0))))))
+    degrees = ends.groupBy("part", "node").agg(F.count(F.lit(1)).alias("degree"), F.sum("out").alias("out"))
+    degrees = degrees.where((F.col("out") > 0) & (F.col("out") < F.col("degree"))).drop("out").checkpoint()
     ranked = edges
     for side in ("src", "dst"):
-        rank = degrees.select("part", F.col("node").alias(side), F.struct("degree", "node").alias(f"{side}_rank"))
-        ranked = ranked.join(rank, ["part", side])
+        ranked = ranked.join(degrees.select("part", F.col("node").alias(side), F.col("degree").alias(f"{side}_degree")), ["part", side])
     ranked = ranked.checkpoint()
 
-    into = ranked.select("part", F.col("dst").alias("mid"), F.col("dst_rank").alias("mid_rank"), F.col("src").alias("before"), F.col("src_rank").alias("before_rank"))
-    out = ranked.select("part", F.col("src").alias("mid"), F.col("src_rank").alias("_rank"), F.col("dst").alias("after"), F.col("dst_rank").alias("after_rank"))
-    # Paths before -> mid -> after whose highest node is an end.
-    down = into.where(F.col("before_rank") > F.col("mid_rank")).join(out, ["part", "mid"]).where(F.col("after") != F.col("before"))
-    up = out.where(F.col("after_rank") > F.col("_rank")).join(into, ["part", "mid"]).where(F.col("after") != F.col("before"))
-    closing = edges.select("part", F.col("src").alias("after"), F.col("dst").alias("before"))
-    three = down.where(F.col("after_rank") > F.col("mid_rank")).join(closing, ["part", "after", "before"])
-    first = down.where(F.col("after_rank") < F.col("before_rank")).select(
-        "part", F.col("before").alias("top"), F.col("mid").alias("one"), F.col("after").alias("far")
-    )
-    second = up.where(F.col("before_rank") < F.col("after_rank")).select(
-        "part", F.col("after").alias("top"), F.col("mid").alias("two"), F.col("before").alias("far")
-    )
-    four = first.join(second, ["part", "top", "far"]).where(F.col("one") != F.col("two"))
+    rank = lambda node: F.struct(f"{node}_degree", node)
+    into = ranked.select("part", *(F.col(x).alias(y) for x, y in [("dst", "mid"), ("dst_degree", "mid_degree"), ("src", "before"), ("src_degree", "before_degree"), ("span", "span_in")]))
+    out = ranked.select("part", *(F.col(x).alias(y) for x, y in [("src", "mid"), ("dst", "after"), ("dst_degree", "after_degree"), ("span", "span_out")]))
+    paths = into.join(out, ["part", "mid"]).where(F.col("after") != F.col("before"))
+    # Paths before -> mid -> after whose highest node is an end; in a cycle of three, the middle one is the lowest.
+    down = paths.where((rank("before") > rank("mid")) & (rank("before") > rank("after")))
+    up = paths.where((rank("after") > rank("mid")) & (rank("after") > rank("before")))
+    closing = edges.select("part", F.col("src").alias("after"), F.col("dst").alias("before"), F.col("span").alias("span_back"))
+    three = paths.where((rank("before") > rank("mid")) & (rank("after") > rank("mid"))).join(closing, ["part", "after", "before"])
+    three = three.where(fits([F.col("span_in"), F.col("span_out"), F.col("span_back")]))
+    spans = [F.col(f"span{n}") for n in (1, 2, 3, 4)]
+    first = down.select("part", *(F.col(x).alias(y) for x, y in [("before", "top"), ("mid", "one"), ("after", "far"), ("span_in", "span1"), ("span_out", "span2")]))
+    second = up.select("part", *(F.col(x).alias(y) for x, y in [("after", "top"), ("mid", "two"), ("before", "far"), ("span_in", "span3"), ("span_out", "span4")]))
+    four = first.join(second, ["part", "top", "far"]).where((F.col("one") != F.col("two")) & fits(spans))
     return three.select("part", F.array("before", "mid", "after").alias("nodes")).unionByName(
         four.select("part", F.array("top", "one", "far", "two").alias("nodes"))
     )

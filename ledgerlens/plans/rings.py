@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import sql_amount
-from ledgerlens.operators.graph import short_cycles
+from ledgerlens.operators.graph import numbered, short_cycles
 from ledgerlens.plans.transfers import value_transfers
-from ledgerlens.session import shared_dir
+from ledgerlens.session import WorkFolder
 from ledgerlens.sources import tables
 
 # Seconds within which value has to come back.
@@ -44,13 +46,12 @@ def rounds(sides: list[list[tuple[int, int, int]]]) -> list[tuple[int, int]]:
     return [(transfer[0], transfer[3]) for transfer in ahead]
 
 
-_FOUND = "address1 string, address2 string, address3 string, address4 string, first_start long, fastest long"
+_FOUND = "nodes array<long>, first_start long, fastest long"
 
 
 def _timed_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Circles with at least one round that starts in their own week."""
-    names = [field.split()[0] for field in _FOUND.split(", ")]
-    schema = pa.schema([(name, pa.string() if name.startswith("address") else pa.int64()) for name in names])
+    schema = pa.schema([("nodes", pa.list_(pa.int64())), ("first_start", pa.int64()), ("fastest", pa.int64())])
     for batch in batches:
         found = []
         for row in batch.to_pylist():
@@ -60,35 +61,60 @@ def _timed_rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             good = [(a, b - a) for found_rounds in turned for a, b in found_rounds if b - a <= ROUND_SECONDS and a // ROUND_SECONDS == row["part"]]
             if good:
                 least = nodes.index(min(nodes))
-                ring = [*nodes[least:], *nodes[:least], None][:4]
-                found.append(dict(zip(names, [*ring, min(a for a, _ in good), min(seconds for _, seconds in good)])))
+                found.append({"nodes": nodes[least:] + nodes[:least], "first_start": min(a for a, _ in good), "fastest": min(seconds for _, seconds in good)})
         yield pa.RecordBatch.from_pylist(found, schema)
 
 
+def may_pass_round(spans: list[Column]) -> Column:
+    """Whether first and last times allow a round that starts in the first week of a fortnight.
+
+    ``spans`` has the ``first`` and ``last`` transfer of each side, in seconds of the
+    fortnight. No side may end before an earlier one begins, and all must begin within
+    a week of the start.
+    """
+    starts = []
+    for k in range(len(spans)):
+        turned = spans[k:] + spans[:k]
+        fits = turned[0]["first"] < ROUND_SECONDS
+        for n, side in enumerate(turned[1:], 1):
+            fits &= side["first"] - turned[0]["last"] <= ROUND_SECONDS
+            for earlier in turned[:n]:
+                fits &= earlier["first"] <= side["last"]
+        starts.append(fits)
+    return reduce(or_, starts)
+
+
 def transfer_rings(tx: DataFrame) -> DataFrame:
     """Circles of three or four addresses that pass value round within a week.
 
     The search runs in overlapping fortnights, each holding the rounds that start in
-    its first week. Circles are first found among the pairs that traded at all;
-    only their transfers are then compared in time. The transfers of one pair in a
-    fortnight must fit in a task.
+    its first week. Circles are first found among the pairs that traded at all, by
+    number instead of address, and dropped where the pairs' first and last transfers
+    rule a round out; only the others' transfers are then compared in time. The
+    transfers of one pair in a fortnight must fit in a task.
     """
-    shared_dir(tx.sparkSession)
-    week = F.floor(F.col("block_timestamp") / ROUND_SECONDS)
+    work = WorkFolder(tx.sparkSession)
     move = F.struct(F.col("block_timestamp").alias("time"), F.xxhash64("block_hash").alias("block"), F.col("transaction_index").alias("position"))
-    listed = value_transfers(tx).select(
-        F.col("from_address").alias("src"), F.col("to_address").alias("dst"), move.alias("move"), F.explode(F.array(week, week - 1)).alias("part")
-    ).checkpoint()
-    cycles = short_cycles(listed.select("part", "src", "dst").distinct())
+    transfers = work.keep(value_transfers(tx).select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"), move.alias("move")))
+    transfers, names = numbered(transfers, work, "src", "dst")
+    week = F.floor(F.col("move.time") / ROUND_SECONDS)
+    listed = transfers.select("src", "dst", "move", F.explode(F.array(week, week - 1)).alias("part"))
+    second = (F.col("move.time") - F.col("part") * ROUND_SECONDS).cast("int")
+    pairs = listed.groupBy("part", "src", "dst").agg(F.min(second).alias("first"), F.max(second).alias("last"))
+    cycles = short_cycles(pairs.select("part", "src", "dst", F.struct("first", "last").alias("span")), may_pass_round)
     sides = cycles.select("part", "nodes", F.posexplode("nodes").alias("place", "src"))
     sides = sides.withColumn("dst", F.get("nodes", (F.col("place") + 1) % F.size("nodes"))).checkpoint()
     wanted = listed.join(sides.select("part", "src", "dst").distinct(), ["part", "src", "dst"], "left_semi")
     moves = wanted.groupBy("part", "src", "dst").agg(F.sort_array(F.collect_list("move")).alias("moves"))
     timed = sides.join(moves, ["part", "src", "dst"]).groupBy("part", "nodes").agg(F.collect_list(F.struct("place", "moves")).alias("sides"))
-    rings = timed.mapInArrow(_timed_rings, _FOUND)
-    return rings.groupBy("address1", "address2", "address3", "address4").agg(
-        F.min("first_start").alias("first_start"), F.min("fastest").alias("fastest")
-    )
+    rings = timed.mapInArrow(_timed_rings, _FOUND).groupBy("nodes").agg(F.min("first_start").alias("first_start"), F.min("fastest").alias("fastest"))
+    named = rings.select("*", F.posexplode("nodes").alias("place", "node")).join(names, "node")
+    named = named.groupBy("nodes", "first_start", "fastest").agg(F.sort_array(F.collect_list(F.struct("place", "name")))["name"].alias("ring"))
+    least = F.array_position("ring", F.array_min("ring")).cast("int")
+    named = named.withColumn("ring", F.concat(F.slice("ring", least, F.size("ring")), F.slice("ring", F.lit(1), least - 1)))
+    found = named.select(*(F.get("ring", F.lit(n)).alias(f"address{n + 1}") for n in range(4)), "first_start", "fastest").checkpoint()
+    work.clear()
+    return found
 
 
 def _later(b: str, a: str) -> str:

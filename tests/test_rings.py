@@ -30,3 +30,20 @@ def test_random_transfers(spark, tmp_path, seed):
     got = rings.transfer_rings(tx)
     assert got.count() > 50
     assert_same(got, str(tmp_path), rings.TRANSFER_RINGS_SQL)
+
+
+def test_circles_that_time_rules_out_are_dropped_before_their_transfers_are_read(spark, monkeypatch):
+    search, found = rings.short_cycles, []
+
+    def counted(*args):
+        cycles = search(*args).checkpoint()
+        found.append(cycles.count())
+        return cycles
+
+    monkeypatch.setattr(rings, "short_cycles", counted)
+    moves = [("a", "b", 1), ("b", "c", 2), ("c", "a", 3), ("d", "e", 3), ("e", "f", 2), ("f", "d", 1)]
+    rows = [(f"h{n}", f"b{n}", sender, recipient, "5", 604_800 + time, 0) for n, (sender, recipient, time) in enumerate(moves)]
+    names = "hash string, block_hash string, from_address string, to_address string, value string, block_timestamp long, transaction_index long"
+    got = rings.transfer_rings(spark.createDataFrame(rows, names)).collect()
+    assert [tuple(row) for row in got] == [("a", "b", "c", None, 604_801, 2)]
+    assert found == [1]
