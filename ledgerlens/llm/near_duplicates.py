@@ -13,8 +13,8 @@ How links are found:
    the level's hash agrees, ``DEPTH`` levels deep.
 3. Nodes are compared on sketches, which only gather documents that may be linked
    into candidate clusters; the bar is four standard errors below the threshold.
-4. Clusters are compared on full shingle sets. Tasks emit a spanning forest of the
-   confirmed links, never all pairs.
+4. Clusters are compared on full shingle sets. Tasks emit one row for each
+   document that confirmed links connect with a smaller one, never all pairs.
 
 Nodes and clusters of any size lose no pair and no task holds an unbounded one:
 they are dealt into blocks. Neighbouring blocks are compared first, which joins a
@@ -123,9 +123,15 @@ def spanning_forest(n: int, linked) -> list[tuple[int, np.ndarray]]:
     return found
 
 
-def _edges(ids: np.ndarray, forest: list[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _edges(ids: np.ndarray, forest: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The least id of each tree with each of the others, so that labels spread in one step."""
+    root = np.arange(len(ids))
     for at, reached in forest:
-        yield np.full(len(reached), ids[at]), ids[reached]
+        root[reached] = root[at]
+    least = ids.copy()
+    np.minimum.at(least, root, ids)
+    others = least[root] != ids
+    return least[root][others], ids[others]
 
 
 def _edge_batch(edges: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -146,7 +152,7 @@ def _node_links(similarity: float):
                 if b - a > 1:
                     own = sketches[a:b]
                     forest = spanning_forest(b - a, lambda i, rest: (own[rest] == own[i]).sum(axis=1) >= need)
-                    edges += _edges(ids[a:b], forest)
+                    edges.append(_edges(ids[a:b], forest))
             yield _edge_batch(edges)
 
     return compare
@@ -216,7 +222,7 @@ def _confirmed(percent: int):
                     _, hashes, first = words(data, cuts)
                     sets += [np.unique(shingles(hashes[i:j], SHINGLE_WORDS)) for i, j in zip(first[:-1], first[1:])]
                 link = _exact_links(sets, percent)
-                edges += _edges(ids[a:b], spanning_forest(b - a, lambda i, rest: link[i, rest]))
+                edges.append(_edges(ids[a:b], spanning_forest(b - a, lambda i, rest: link[i, rest])))
             yield _edge_batch(edges)
 
     return compare

@@ -88,24 +88,21 @@ def connected_components(
     """
     work = WorkFolder(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    adj = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
-    adj = SpreadEdges(adj, "a", "b", hub_edges)
-    nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
-    labels = work.keep(nodes.select("node", F.col("node").alias("label")))
+    # Both directions, and each node with itself: a node's own label arrives with its neighbours'.
+    sides = F.array(*(F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba", "aa", "bb")))
+    adj = SpreadEdges(e.select(F.inline(sides)).distinct(), "a", "b", hub_edges)
+    # In the first round every label is the node itself, so the edges alone give it.
+    best = work.keep(adj.edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")).withColumn("_old", F.col("node")))
     for _ in range(max_iter):
-        neighbours = adj.with_state(labels.withColumnRenamed("node", "a")).select(
-            F.col("b").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("_old")
-        )
-        own = labels.select("node", "label", F.col("label").alias("_old"))
-        best = own.unionByName(neighbours).groupBy("node").agg(F.min("label").alias("label"), F.min("_old").alias("_old"))
-        best = work.keep(best)
         if best.where(F.col("label") != F.col("_old")).isEmpty():
             adj.unpersist()
             found = best.select("node", F.col("label").alias("component")).checkpoint()
             work.clear()
             return found
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("_next"))
-        labels = work.keep(best.join(parent, "label").select("node", F.col("_next").alias("label")))
+        labels = work.keep(best.join(parent, "label").select(F.col("node").alias("a"), F.col("_next").alias("label")))
+        own = F.when(F.col("a") == F.col("b"), F.col("label"))
+        best = work.keep(adj.with_state(labels).groupBy(F.col("b").alias("node")).agg(F.min("label").alias("label"), F.min(own).alias("_old")))
     adj.unpersist()
     work.clear()
     raise RuntimeError(f"components did not converge in {max_iter} rounds")

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import near_duplicates as nd
@@ -116,3 +117,12 @@ def test_large_family_moves_each_document_a_few_times(spark, monkeypatch):
     assert {i: got.get(i, i) for i in range(len(rows))} == {i: component for i, (_, component, _) in brute_force(rows, 85).items()}
     # Two rows a document, and some for the few documents outside the family.
     assert sum(moved) < 4 * len(rows)
+
+
+def test_linked_documents_name_the_least_of_their_group():
+    ids = np.array([50, 30, 90, 10, 70])
+    # A chain 0-2-3 and a pair 1-4.
+    links = {(0, 2), (2, 3), (1, 4)}
+    forest = nd.spanning_forest(5, lambda i, rest: np.array([(i, j) in links or (j, i) in links for j in rest]))
+    src, dst = nd._edges(ids, forest)
+    assert sorted(zip(src.tolist(), dst.tolist())) == [(10, 50), (10, 90), (30, 70)]

@@ -149,3 +149,13 @@ def test_numbered_edges_are_the_same_graph_without_names(spark):
     assert len(name) == 4
     assert sorted((name[r.src], name[r.dst] or "") for r in edges.collect()) == sorted((a, b or "") for a, b in named)
     work.clear()
+
+
+def test_components_of_pairs_take_two_rounds(spark, monkeypatch):
+    keep, stored = WorkFolder.keep, []
+    monkeypatch.setattr(WorkFolder, "keep", lambda self, df: stored.append(1) or keep(self, df))
+    edges = spark.createDataFrame([(2, 1), (4, 3), (5, 5)], "src long, dst long")
+    got = sorted(map(tuple, connected_components(edges).collect()))
+    assert got == [(1, 1), (2, 1), (3, 3), (4, 3), (5, 5)]
+    # Labels after the first round, the jump, and labels after the second.
+    assert len(stored) == 3
